@@ -174,7 +174,7 @@ def bulk_run_stats(replies: DataFrame) -> DataFrame:
         .alias("took_ms"))
     per_item = reply_items(parsed, keep=("run_id",)).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("items"),
-        F.count_if("failed").alias("failed"),
+        F.count_if(F.col("failed")).alias("failed"),
         F.count_distinct("doc_id").alias("documents"))
     return (per_reply.join(per_item, "run_id", "left")
             .select("run_id", "replies", "unreadable", "flagged",
