@@ -36,7 +36,7 @@ def json_type(v: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """The value under top-level key ``name``; SQL NULL when the key is absent."""
-    return F.variant_get(v, f"$.{name}")
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def as_array(v: Column) -> Column:

@@ -139,7 +139,7 @@ def reply_items(parsed: DataFrame, keep=("reply_id", "run_id", "sent_at")) -> Da
     items = parsed.where("readable").select(
         *keep, F.posexplode(jsonv.as_array(jsonv.field(F.col("v"), "items")))
         .alias("item_no", "item"))
-    idx = F.variant_get(F.col("item"), "$.index")
+    idx = F.variant_get(F.col("item"), "$.index", "variant")
     err = F.try_variant_get(idx, "$.error", "variant")
     return items.select(
         *keep, F.col("item_no").cast("int").alias("item_no"),
