@@ -35,14 +35,34 @@ def films_reached(bridge: DataFrame, key: str, changed_ids: DataFrame) -> DataFr
 class Changes:
     """The change set of one run: offsets per source and the catalogue they apply to."""
 
-    def __init__(self, catalog, offsets: Mapping[str, dt.datetime], sources=SOURCES):
+    def __init__(self, catalog, offsets: Mapping[str, dt.datetime], sources=SOURCES,
+                 materialized: DataFrame | None = None):
         self.catalog = catalog
         self.offsets = dict(offsets)
         self.sources = tuple(sources)
+        self.materialized = materialized
 
     def rows(self, source: str) -> DataFrame:
+        """Changed ``(id, updated_at)`` of ``source``.
+
+        After :meth:`materialize` they come from one stored copy, so the affected
+        films and the committed watermark are derived from the same rows even if the
+        source changes while the run is in progress.
+        """
+        if self.materialized is not None:
+            return (self.materialized.where(F.col("source") == source)
+                    .select("id", "updated_at"))
         return changed_rows(self.catalog.table(source), self.offsets[source])
 
+    def all_rows(self) -> DataFrame:
+        return _union([self.rows(s).select(F.lit(s).alias("source"), "id", "updated_at")
+                       for s in self.sources])
+
+    def materialize(self) -> "Changes":
+        """A copy of this change set whose rows are checkpointed (lineage cut, stored once)."""
+        stored = self.all_rows().checkpoint(eager=True)
+        return Changes(self.catalog, self.offsets, self.sources, stored)
+
     def reached(self, source: str) -> DataFrame:
         """Film ids reached from ``source``, existing or not, as ``filmwork_id``."""
         if source == "filmwork":
