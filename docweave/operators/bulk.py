@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docweave.functions import jsonv
 from docweave.functions.document import bulk_action, document_json
+from docweave.session import ship_library
 
 
 def document_json_rows(docs: DataFrame) -> DataFrame:
@@ -110,6 +111,8 @@ def bulk_load(bodies: DataFrame, transport_factory: Callable[[], Callable[[bytes
     trigger it with exactly one action (for example writing the replies), because a
     re-evaluated plan posts again.
     """
+    ship_library(bodies.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         post = transport_factory()
         for batch in batches:

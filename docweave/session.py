@@ -43,3 +43,38 @@ def work_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Equivalent to ``--py-files``: the package is zipped into the shared work folder
+    (or, when that is not a local path, a driver-side file that Spark serves to the
+    executors) and added with ``addPyFile``. Needed only by steps that run Python on
+    executors (pandas UDFs and ``mapInPandas``).
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = work_dir(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        folder = tempfile.mkdtemp(prefix="docweave-lib-")
+    folder = folder.removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, f"docweave-{app}.zip")
+    if not os.path.exists(archive):
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for root, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(root, name)
+                        z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
