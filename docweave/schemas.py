@@ -101,8 +101,12 @@ DOCUMENT = StructType([
 
 DOCUMENT_FIELDS = tuple(f.name for f in DOCUMENT.fields)
 
-BULK_ITEM = StructType([
-    StructField("_id", StringType()),
+# A failed item of a bulk reply.
+BULK_REJECT = StructType([
+    StructField("reply_id", LongType()),
+    StructField("run_id", LongType()),
+    StructField("item_no", IntegerType()),
+    StructField("doc_id", StringType()),
     StructField("status", IntegerType()),
     StructField("error_type", StringType()),
     StructField("reason", StringType()),
@@ -111,5 +115,5 @@ BULK_ITEM = StructType([
 __all__ = [
     "FILMWORK", "PERSON", "GENRE", "CAREER", "PERSONS_FILMWORKS", "GENRES_FILMWORKS",
     "SYNC_STATE", "BULK_REPLIES", "INDEX_DOCS", "TABLES", "CATALOG_TABLES", "PERSON_OBJECT",
-    "DOCUMENT", "DOCUMENT_FIELDS", "BULK_ITEM",
+    "DOCUMENT", "DOCUMENT_FIELDS", "BULK_REJECT",
 ]
