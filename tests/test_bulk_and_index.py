@@ -4,7 +4,6 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir
 from docweave.operators import bulk, index
@@ -166,4 +165,3 @@ def test_snapshot_and_upsert(spark):
     merged = {r["id"]: (r["origin"], r["body"]) for r in index.index_upsert(snap, docs).collect()}
     assert merged["a"] == ("kept", "new") and merged["c"] == ("kept", "k")
     assert merged["b"][0] == "rebuilt" and json.loads(merged["b"][1])["title"] == "T"
-    assert F is not None
