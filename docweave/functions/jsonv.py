@@ -1,9 +1,13 @@
 """JSON inspection with Spark's VARIANT type, so raw bodies never leave the JVM.
 
 ``try_parse_json`` turns text into a VARIANT (NULL when the text is not JSON). A
-VARIANT keeps object keys in sorted order and strings decoded, so ``to_json`` of it
-is a canonical form: two texts that parse to the same value give the same
-canonical text, apart from numbers, which :func:`canonical` compares by value.
+VARIANT keeps object keys sorted and strings decoded, so ``to_json`` of it is a
+canonical text: two JSON texts that parse to the same value give the same canonical
+text, numbers apart, which are compared by value.
+
+``schema_of_variant`` walks a value to name its type (``STRING``, ``VOID`` for
+null, ``OBJECT<...>``, ``ARRAY<...>`` ...). It is the costly step, so callers
+compute it once per value into a column and test that column.
 """
 
 from __future__ import annotations
@@ -11,27 +15,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def json_type(v: Column) -> Column:
-    """Coarse JSON type of a VARIANT: null, string, number, boolean, object, array.
+def type_name(v: Column) -> Column:
+    """Spark's type string of a VARIANT value; SQL NULL for an absent value."""
+    return F.schema_of_variant(v)
+
+
+def is_number(t: Column) -> Column:
+    """Whether a type string (from :func:`type_name`) names a JSON number."""
+    return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
+
+
+def is_object(t: Column) -> Column:
+    return t.startswith("OBJECT<")
+
 
-    A SQL NULL (absent path) gives SQL NULL.
-    """
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(t == "VOID", "null")
-            .when(t == "STRING", "string")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t.startswith("OBJECT"), "object")
-            .when(t.startswith("ARRAY"), "array")
-            .when(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), "number")
-            .otherwise("other"))
+def is_array(t: Column) -> Column:
+    return t.startswith("ARRAY<")
 
 
 def field(v: Column, name: str) -> Column:
@@ -39,19 +45,17 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def as_array(v: Column) -> Column:
-    """A JSON array as ``array<variant>`` (NULL for anything else)."""
-    return F.when(json_type(v) == "array", F.try_variant_get(v, "$", "array<variant>"))
+def keys(v: Column) -> Column:
+    """Keys of a JSON object; NULL when the value is not an object."""
+    return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
 
 
-def canonical(v: Column) -> Column:
-    """Canonical text of a JSON value: numbers by value, objects with sorted keys."""
-    return (F.when(v.isNull(), F.lit(None))
-            .when(json_type(v) == "number",
-                  F.concat(F.lit("#"), F.try_variant_get(v, "$", "double").cast("string")))
-            .otherwise(F.to_json(v)))
+def elements(v: Column) -> Column:
+    """Elements of a JSON array as ``array<variant>``; NULL when the value is not an array."""
+    return F.try_variant_get(v, "$", "array<variant>")
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object text; NULL when the text is not an object."""
-    return F.json_object_keys(text)
+def canonical(v: Column, t: Column) -> Column:
+    """Canonical text of a JSON value of type string ``t``: numbers by value."""
+    return F.when(is_number(t), F.concat(F.lit("#"), F.try_variant_get(v, "$", "double")
+                                         .cast("string"))).otherwise(F.to_json(v))

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 from docweave.functions.text import (
     ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, ru_en_terms, word_tokens,
 )
+from docweave.operators.partitioning import spread
 from docweave.session import ship_library
 
 ANALYSED_FIELDS = ("title", "description", "actors_names", "writers_names", "directors_names")
@@ -38,7 +39,7 @@ def ru_en_of(texts: pd.Series) -> pd.Series:
 def _text_rows(filmwork: DataFrame, fields=("title", "description")) -> DataFrame:
     """``(id, field, text)`` for the non-NULL, non-empty text fields of each film."""
     ship_library(filmwork.sparkSession)
-    stacked = filmwork.select("id", F.explode(F.array(*[
+    stacked = spread(filmwork).select("id", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields]))
         .alias("v")).select("id", "v.field", "v.text")
     return stacked.where(F.col("text").isNotNull() & (F.col("text") != ""))

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docweave.functions import jsonv
 from docweave.functions.document import bulk_action, document_json
+from docweave.operators.partitioning import spread
 from docweave.session import ship_library
 
 
@@ -128,27 +129,27 @@ def bulk_load(bodies: DataFrame, transport_factory: Callable[[], Callable[[bytes
 # Parsing stored replies.
 
 def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``v`` (the parsed reply) and ``readable``: a JSON object with an ``items`` array."""
-    v = jsonv.parse(F.col(body_col))
-    return (replies.withColumn("v", v)
-            .withColumn("readable", F.coalesce(
-                (jsonv.json_type(F.col("v")) == "object")
-                & (jsonv.json_type(jsonv.field(F.col("v"), "items")) == "array"),
-                F.lit(False))))
+    """Add ``v`` (the parsed reply), ``items`` and ``readable``.
+
+    A reply is readable when it parses to an object with an ``items`` array (a
+    ``$.items`` path exists only in objects, and the array cast fails otherwise).
+    """
+    return (spread(replies).withColumn("v", jsonv.parse(F.col(body_col)))
+            .withColumn("items", jsonv.elements(jsonv.field(F.col("v"), "items")))
+            .withColumn("readable", F.col("items").isNotNull()))
 
 
 def reply_items(parsed: DataFrame, keep=("reply_id", "run_id", "sent_at")) -> DataFrame:
     """One row per item of a readable reply: ``item_no`` (0-based), ``_id``, status, error."""
     items = parsed.where("readable").select(
-        *keep, F.posexplode(jsonv.as_array(jsonv.field(F.col("v"), "items")))
-        .alias("item_no", "item"))
+        *keep, F.posexplode("items").alias("item_no", "item"))
     idx = F.variant_get(F.col("item"), "$.index", "variant")
     err = F.try_variant_get(idx, "$.error", "variant")
     return items.select(
         *keep, F.col("item_no").cast("int").alias("item_no"),
         F.try_variant_get(idx, "$._id", "string").alias("doc_id"),
         F.try_variant_get(idx, "$.status", "int").alias("status"),
-        (err.isNotNull() & (jsonv.json_type(err) != "null")).alias("failed"),
+        F.coalesce(err.isNotNull() & ~F.is_variant_null(err), F.lit(False)).alias("failed"),
         F.try_variant_get(err, "$.type", "string").alias("error_type"),
         F.try_variant_get(err, "$.reason", "string").alias("reason"))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 
 from docweave.functions import jsonv
 from docweave.operators.bulk import bulk_payloads, delete_payload, document_json_rows
+from docweave.operators.partitioning import spread
 from docweave.schemas import DOCUMENT_FIELDS
 
 PEOPLE_FIELDS = ("actors", "writers", "directors")
@@ -42,33 +43,45 @@ def orphan_documents(index_docs: DataFrame, filmwork: DataFrame) -> DataFrame:
             .select("doc_id", F.col("versions").cast(LongType()), "last_indexed_at"))
 
 
-def _field_equal(stored: Column, fresh: Column, name: str) -> Column:
-    s = jsonv.field(stored, name)
-    f = jsonv.field(fresh, name)
-    return F.coalesce(jsonv.canonical(s) == jsonv.canonical(f), F.lit(False))
-
-
 def compare_bodies(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Full outer join of ``stored (id, body)`` and ``fresh (id, json)`` with a drift status.
+    """Full outer join of ``stored (id, body, body_present)`` and ``fresh (id, json)``.
 
     Adds ``status`` (missing, orphan, current, stale), ``is_object`` (the stored body
-    parses to a JSON object) and ``diff_fields`` (the document fields that differ).
+    parses to a JSON object) and ``diff_fields`` (the document fields that differ; an
+    absent stored key differs from everything, explicit null included). Each side is
+    parsed once; fresh documents hold numbers only in ``rating``, so only that field
+    needs comparing by numeric value.
     """
-    j = stored.join(fresh, "id", "full_outer")
-    sv = jsonv.parse(F.col("body"))
-    fv = jsonv.parse(F.col("json"))
-    j = j.withColumn("_s", sv).withColumn("_f", fv)
-    is_object = F.coalesce(jsonv.json_type(F.col("_s")) == "object", F.lit(False))
-    extra = F.size(F.array_except(F.coalesce(jsonv.object_keys(F.col("body")), F.array()),
-                                  F.array(*[F.lit(f) for f in DOCUMENT_FIELDS]))) > 0
-    diffs = F.filter(F.array(*[F.when(~_field_equal(F.col("_s"), F.col("_f"), f), F.lit(f))
-                               for f in DOCUMENT_FIELDS]), lambda x: x.isNotNull())
+    j = (stored.join(fresh, "id", "full_outer")
+         .withColumn("_s", jsonv.parse(F.col("body")))
+         .withColumn("_f", jsonv.parse(F.col("json"))))
+    fields = [jsonv.field(F.col("_s"), f).alias(f"_s_{f}") for f in DOCUMENT_FIELDS] + \
+             [jsonv.field(F.col("_f"), f).alias(f"_f_{f}") for f in DOCUMENT_FIELDS]
+    j = j.select("*", jsonv.type_name(F.col("_s")).alias("_t"),
+                 jsonv.keys(F.col("_s")).alias("_keys"), *fields)
+    j = j.withColumn("_ts_rating", jsonv.type_name(F.col("_s_rating"))) \
+         .withColumn("_tf_rating", jsonv.type_name(F.col("_f_rating")))
+
+    def equal(f: str) -> Column:
+        s, fr = F.col(f"_s_{f}"), F.col(f"_f_{f}")
+        if f == "rating":
+            same = jsonv.canonical(s, F.col("_ts_rating")) == \
+                jsonv.canonical(fr, F.col("_tf_rating"))
+        else:
+            same = F.to_json(s) == F.to_json(fr)
+        return F.coalesce(same, F.lit(False))
+
+    is_object = F.coalesce(jsonv.is_object(F.col("_t")), F.lit(False))
+    extra = F.coalesce(F.size(F.array_except(
+        F.col("_keys"), F.array(*[F.lit(f) for f in DOCUMENT_FIELDS]))) > 0, F.lit(False))
+    diffs = F.filter(F.array(*[F.when(~equal(f), F.lit(f)) for f in DOCUMENT_FIELDS]),
+                     lambda x: x.isNotNull())
     j = j.withColumn("is_object", is_object).withColumn("diff_fields", diffs)
     status = (F.when(F.col("body_present").isNull(), "missing")
               .when(F.col("json").isNull(), "orphan")
               .when(F.col("is_object") & ~extra & (F.size("diff_fields") == 0), "current")
               .otherwise("stale"))
-    return j.withColumn("status", status).drop("_s", "_f")
+    return j.select("id", "body", "json", "is_object", "diff_fields", status.alias("status"))
 
 
 def index_drift(index_docs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -110,65 +123,65 @@ def index_upsert(snapshot: DataFrame, rebuilt_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Strict mapping validation.
 
-def _is(v: Column, *types: str) -> Column:
-    return jsonv.json_type(v).isin(*types)
-
-
-def _person_keys_ok(obj: Column) -> Column:
-    keys = F.coalesce(F.json_object_keys(F.to_json(obj)), F.array())
-    return F.forall(keys, lambda k: k.isin(*PERSON_KEYS))
-
+# Type strings of a valid person object: keys limited to id and full_name (checked
+# first), each a string or null.
+_PERSON_TYPES = tuple(
+    "OBJECT<" + ", ".join(parts) + ">"
+    for parts in ([], ["id: STRING"], ["id: VOID"], ["full_name: STRING"], ["full_name: VOID"],
+                  ["full_name: STRING", "id: STRING"], ["full_name: STRING", "id: VOID"],
+                  ["full_name: VOID", "id: STRING"], ["full_name: VOID", "id: VOID"]))
+_LIST_TYPES = ("STRING", "VOID", "ARRAY<STRING>", "ARRAY<VOID>")
+_TEXT_TYPES = ("STRING", "VOID")
 
-def _person_values_ok(obj: Column) -> Column:
-    return F.forall(F.array(*[F.coalesce(_is(jsonv.field(obj, k), "string", "null"), F.lit(True))
-                              for k in PERSON_KEYS]), lambda ok: ok)
 
+def _person_keys_ok(v: Column) -> Column:
+    return F.forall(F.coalesce(jsonv.keys(v), F.array()), lambda k: k.isin(*PERSON_KEYS))
 
-def _each(v: Column, pred) -> Column:
-    return F.forall(F.coalesce(jsonv.as_array(v), F.array()), pred)
 
+def strict_validate(index_docs: DataFrame) -> DataFrame:
+    """``(doc_id, indexed_at, valid, reason)`` for every stored row, repeats included.
 
-def strict_checks(v: Column, body: Column) -> Column:
-    """The first failing rule of the strict document mapping, or NULL when valid."""
-    top_keys = F.coalesce(jsonv.object_keys(body), F.array())
-    unknown_top = F.size(F.array_except(top_keys, F.array(*[F.lit(f) for f in DOCUMENT_FIELDS])))
-    unknown_nested = F.lit(False)
+    Rules, first failing wins: null_body; not_json (unparsable, or not an object);
+    unknown_field (a top-level key outside the document fields, or a person key other
+    than id and full_name); bad_type (a field whose JSON type the mapping rejects).
+    Each field's type string is computed once and compared with the accepted ones.
+    """
+    d = spread(index_docs).select("doc_id", "indexed_at", "body",
+                          jsonv.parse(F.col("body")).alias("_v"))
+    d = d.select("*", jsonv.type_name(F.col("_v")).alias("_t"),
+                 jsonv.keys(F.col("_v")).alias("_keys"),
+                 *[jsonv.field(F.col("_v"), f).alias(f"_x_{f}") for f in DOCUMENT_FIELDS])
+    d = d.select("*", *[jsonv.type_name(F.col(f"_x_{f}")).alias(f"_t_{f}")
+                        for f in DOCUMENT_FIELDS])
+
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
+
+    unknown = F.size(F.array_except(F.coalesce(F.col("_keys"), F.array()),
+                                    F.array(*[F.lit(f) for f in DOCUMENT_FIELDS]))) > 0
     for f in PEOPLE_FIELDS:
-        x = jsonv.field(v, f)
-        bad = (F.when(_is(x, "object"), ~_person_keys_ok(x))
-               .when(_is(x, "array"), ~_each(x, lambda e: F.when(_is(e, "object"),
-                                                                  _person_keys_ok(e))
-                                             .otherwise(F.lit(True))))
-               .otherwise(F.lit(False)))
-        unknown_nested = unknown_nested | F.coalesce(bad, F.lit(False))
-    ok = []
-    for f in TEXT_FIELDS:
-        x = jsonv.field(v, f)
-        ok.append(x.isNull() | _is(x, "string", "null"))
-    r = jsonv.field(v, "rating")
-    ok.append(r.isNull() | _is(r, "number", "null"))
-    for f in LIST_FIELDS:
-        x = jsonv.field(v, f)
-        ok.append(x.isNull() | _is(x, "string", "null")
-                  | (_is(x, "array") & _each(x, lambda e: _is(e, "string", "null"))))
+        x = F.col(f"_x_{f}")
+        nested = (F.when(jsonv.is_object(t(f)), ~_person_keys_ok(x))
+                  .when(jsonv.is_array(t(f)),
+                        F.exists(F.coalesce(jsonv.elements(x), F.array()),
+                                 lambda e: ~_person_keys_ok(e)))
+                  .otherwise(F.lit(False)))
+        unknown = unknown | F.coalesce(nested, F.lit(False))
+
+    ok = [t(f).isNull() | t(f).isin(*_TEXT_TYPES) for f in TEXT_FIELDS]
+    ok.append(t("rating").isNull() | (t("rating") == "VOID") | jsonv.is_number(t("rating")))
+    ok += [t(f).isNull() | t(f).isin(*_LIST_TYPES) for f in LIST_FIELDS]
     for f in PEOPLE_FIELDS:
-        x = jsonv.field(v, f)
-        ok.append(x.isNull() | _is(x, "null")
-                  | (_is(x, "object") & _person_values_ok(x))
-                  | (_is(x, "array") & _each(x, lambda e: _is(e, "object")
-                                             & _person_values_ok(e))))
+        each_person = F.forall(F.coalesce(jsonv.elements(F.col(f"_x_{f}")), F.array()),
+                               lambda e: jsonv.type_name(e).isin(*_PERSON_TYPES))
+        ok.append(t(f).isNull() | (t(f) == "VOID") | t(f).isin(*_PERSON_TYPES)
+                  | (jsonv.is_array(t(f)) & each_person))
     all_ok = F.lit(True)
     for c in ok:
         all_ok = all_ok & F.coalesce(c, F.lit(False))
-    return (F.when(body.isNull(), "null_body")
-            .when(v.isNull() | ~_is(v, "object"), "not_json")
-            .when((unknown_top > 0) | unknown_nested, "unknown_field")
-            .when(~all_ok, "bad_type"))
-
-
-def strict_validate(index_docs: DataFrame) -> DataFrame:
-    """``(doc_id, indexed_at, valid, reason)`` for every stored row, repeats included."""
-    v = jsonv.parse(F.col("body"))
-    return (index_docs.withColumn("_v", v)
-            .withColumn("reason", strict_checks(F.col("_v"), F.col("body")))
-            .select("doc_id", "indexed_at", F.col("reason").isNull().alias("valid"), "reason"))
+    reason = (F.when(F.col("body").isNull(), "null_body")
+              .when(~F.coalesce(jsonv.is_object(F.col("_t")), F.lit(False)), "not_json")
+              .when(unknown, "unknown_field")
+              .when(~all_ok, "bad_type"))
+    return d.select("doc_id", "indexed_at", reason.isNull().alias("valid"),
+                    reason.alias("reason"))
