@@ -72,54 +72,72 @@ def stem_terms(filmwork: DataFrame) -> DataFrame:
             .select("id", "field", F.col("position").cast(IntegerType()), "term"))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def terms_by_mode(texts: pd.Series, modes: pd.Series) -> pd.Series:
+    """Terms of each value by its field's treatment: ru_en, whole value, or plain tokens."""
+    out = []
+    for text, mode in zip(texts, modes):
+        if mode == "ru_en":
+            out.append(ru_en_terms(text))
+        elif mode == "tokens":
+            out.append(word_tokens(text))
+        else:
+            out.append([text])
+    return pd.Series(out)
+
+
+def _values(field: str, mode: str, col: Column, is_list: bool) -> Column:
+    """The values of one document field as ``{field, mode, value_no, text}`` structs."""
+    def one(x, i):
+        return F.struct(F.lit(field).alias("field"), F.lit(mode).alias("mode"),
+                        i.alias("value_no"), x.alias("text"))
+    if is_list:
+        return F.transform(F.coalesce(col, F.array()), lambda x, i: one(x, i))
+    return F.array(one(col, F.lit(0)))
+
+
 def field_terms(docs: DataFrame) -> DataFrame:
     """``(id, field, value_no, position, term)``: every document field by its treatment.
 
-    title and description and the name lists: ``ru_en`` terms; title.raw and genres:
-    whole values; id: plain tokens. People objects are handled by :func:`nested_people`.
+    title, description and the name lists: ``ru_en`` terms; title.raw and genres:
+    whole values at position 0; id: plain tokens. People objects are handled by
+    :func:`nested_people`. All fields are unpacked in one pass over the documents
+    and analysed by one UDF call per value.
     """
     ship_library(docs.sparkSession)
-
-    def analysed(field: str) -> DataFrame:
-        return (docs.select("id", F.lit(field).alias("field"), F.lit(0).alias("value_no"),
-                            _terms(F.col(field)))
-                .where(F.col("term").isNotNull()))
-
-    def analysed_list(field: str) -> DataFrame:
-        values = docs.select("id", F.posexplode(field).alias("value_no", "value"))
-        return (values.select("id", F.lit(field).alias("field"), "value_no", _terms(F.col("value")))
-                .where(F.col("term").isNotNull()))
-
-    raw = docs.where(F.col("title").isNotNull()).select(
-        "id", F.lit("title.raw").alias("field"), F.lit(0).alias("value_no"),
-        F.lit(0).alias("position"), F.col("title").alias("term"))
-    genres = docs.select("id", F.lit("genres").alias("field"),
-                         F.posexplode("genres").alias("value_no", "term"),
-                         ).select("id", "field", "value_no", F.lit(0).alias("position"), "term")
-    ids = docs.select("id", F.lit("id").alias("field"), F.lit(0).alias("value_no"),
-                      F.posexplode(tokens_of("id")).alias("position", "term"))
-    parts = [analysed("title"), analysed("description"),
-             *[analysed_list(f) for f in NAME_FIELDS], raw, genres, ids]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("id", "field", F.col("value_no").cast(IntegerType()),
-                      F.col("position").cast(IntegerType()), "term")
+    values = F.concat(
+        _values("title", "ru_en", F.col("title"), False),
+        _values("description", "ru_en", F.col("description"), False),
+        *[_values(f, "ru_en", F.col(f), True) for f in NAME_FIELDS],
+        _values("title.raw", "raw", F.col("title"), False),
+        _values("genres", "raw", F.col("genres"), True),
+        _values("id", "tokens", F.col("id"), False))
+    rows = (docs.select("id", F.explode(values).alias("v"))
+            .where(F.col("v.text").isNotNull())
+            .select("id", "v.field", "v.value_no", "v.mode", "v.text"))
+    return (rows.select("id", "field", "value_no",
+                        F.posexplode(terms_by_mode("text", "mode")).alias("position", "term"))
+            .where(F.col("term").isNotNull())
+            .select("id", "field", F.col("value_no").cast(IntegerType()),
+                    F.col("position").cast(IntegerType()), "term"))
 
 
 def nested_people(docs: DataFrame) -> DataFrame:
     """One row per person object: role, index, id, name and the name's ``ru_en`` terms."""
     ship_library(docs.sparkSession)
-    parts = []
-    for role in ("actors", "writers", "directors"):
-        parts.append(docs.select("id", F.lit(role).alias("role"),
-                                 F.posexplode(role).alias("value_no", "p")))
-    people = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    terms = F.filter(ru_en_of(F.col("p.full_name")), lambda t: t.isNotNull())
-    return people.select(
-        "id", "role", F.col("value_no").cast(IntegerType()),
-        F.col("p.id").alias("person_id"), F.col("p.full_name").alias("full_name"),
-        F.when(F.col("p.full_name").isNotNull(), terms).alias("name_terms"))
+
+    def tagged(role: str) -> Column:
+        return F.transform(F.coalesce(role, F.array()), lambda p, i: F.struct(
+            F.lit(role).alias("role"), i.alias("value_no"), p["id"].alias("person_id"),
+            p["full_name"].alias("full_name")))
+
+    people = docs.select("id", F.explode(F.concat(*[tagged(r) for r in
+                                                   ("actors", "writers", "directors")]))
+                         .alias("p")).select("id", "p.*")
+    terms = F.filter(ru_en_of(F.col("full_name")), lambda t: t.isNotNull())
+    return people.select("id", "role", F.col("value_no").cast(IntegerType()), "person_id",
+                         "full_name", F.when(F.col("full_name").isNotNull(), terms)
+                         .alias("name_terms"))
 
 
 def term_postings(terms: DataFrame, fields=ANALYSED_FIELDS) -> DataFrame:

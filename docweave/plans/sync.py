@@ -29,8 +29,15 @@ def _changes(spark: SparkSession, base: str, sources) -> Changes:
 
 
 def sync_documents(changes: Changes) -> DataFrame:
-    """Whole documents of every existing film the change set reaches, once each."""
-    return documents.documents_from(changes.catalog, film_ids=changes.affected_ids())
+    """Whole documents of every existing film the change set reaches, once each.
+
+    The affected ids are checkpointed once (a small one-column copy in the shared
+    checkpoint folder) and restrict the film table and both bridges from that copy,
+    so the change set is evaluated once and every restriction sees the same ids.
+    """
+    work_dir(changes.catalog.spark)
+    ids = changes.affected_ids().checkpoint(eager=True)
+    return documents.documents_from(changes.catalog, film_ids=ids)
 
 
 def sync_all(spark: SparkSession, base: str) -> DataFrame:
