@@ -187,7 +187,7 @@ def top_terms(postings: DataFrame, k: int = 20, salt_buckets: int = 64) -> DataF
             .select("field", F.col("rank").cast(IntegerType()), "term", "doc_freq"))
 
 
-def approx_vocabulary_size(terms: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(terms: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct terms per field (relative standard error ``rsd``)."""
     return (terms.groupBy("field")
             .agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms")))

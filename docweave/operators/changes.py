@@ -63,11 +63,15 @@ class Changes:
         stored = self.all_rows().checkpoint(eager=True)
         return Changes(self.catalog, self.offsets, self.sources, stored)
 
-    def reached(self, source: str) -> DataFrame:
+    def reached(self, source: str, distinct: bool = True) -> DataFrame:
         """Film ids reached from ``source``, existing or not, as ``filmwork_id``."""
         if source == "filmwork":
             return self.rows("filmwork").select(F.col("id").alias("filmwork_id"))
         bridge, key = BRIDGES[source]
+        if not distinct:
+            return (self.catalog.table(bridge)
+                    .join(self.rows(source).select(F.col("id").alias(key)), key, "left_semi")
+                    .select("filmwork_id"))
         return films_reached(self.catalog.table(bridge), key, self.rows(source))
 
     def affected(self) -> DataFrame:
@@ -83,6 +87,27 @@ class Changes:
         agg = union.groupBy("id").agg(*[F.bool_or(flags[s]).alias(flags[s]) for s in SOURCES])
         return agg.join(self.catalog.table("filmwork").select("id"), "id", "left_semi")
 
+    def approx_affected(self, rsd: float = 0.02) -> DataFrame:
+        """``(source, films)``: HyperLogLog estimates of existing films reached, per source and all.
+
+        Reached ids are sketched directly after the existence semi-join: the sketches
+        merge across partitions, so no exact distinct over film ids is shuffled. The
+        default ``rsd`` of 2% keeps each sketch at 4,096 registers (about 1.6% standard
+        error, and near-exact linear counting for small counts), inside a 5% bound.
+        """
+        existing = self.catalog.table("filmwork").select(F.col("id").alias("filmwork_id"))
+        reached = _union([self.reached(s, distinct=False).select(F.lit(s).alias("source"),
+                                                                  "filmwork_id")
+                          for s in self.sources]).join(existing, "filmwork_id", "left_semi")
+        names = list(self.sources) + ["all"]
+        est = reached.agg(
+            *[F.approx_count_distinct(F.when(F.col("source") == s, F.col("filmwork_id")), rsd)
+              .alias(s) for s in self.sources],
+            F.approx_count_distinct("filmwork_id", rsd).alias("all"))
+        return est.select(F.explode(F.array(*[
+            F.struct(F.lit(n).alias("source"), F.col(f"`{n}`").cast("double").alias("films"))
+            for n in names])).alias("r")).select("r.*")
+
     def affected_ids(self) -> DataFrame:
         return self.affected().select("id")
 

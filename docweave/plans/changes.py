@@ -61,17 +61,9 @@ def affected_films(spark: SparkSession, base: str) -> DataFrame:
     return changes_for(spark, base).affected()
 
 
-def approx_affected_films(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_affected_films(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of affected films per source and in total."""
-    a = changes_for(spark, base).affected()
-    est = a.agg(
-        F.approx_count_distinct(F.when(F.col("by_film"), F.col("id")), rsd).alias("filmwork"),
-        F.approx_count_distinct(F.when(F.col("by_person"), F.col("id")), rsd).alias("person"),
-        F.approx_count_distinct(F.when(F.col("by_genre"), F.col("id")), rsd).alias("genre"),
-        F.approx_count_distinct("id", rsd).alias("all"))
-    return est.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("source"), F.col(f"`{s}`").cast("double").alias("films"))
-        for s in ("filmwork", "person", "genre", "all")])).alias("r")).select("r.*")
+    return changes_for(spark, base).approx_affected(rsd)
 
 
 def high_watermarks(spark: SparkSession, base: str) -> DataFrame:
