@@ -30,51 +30,69 @@ def build_session(master: str | None = None, app_name: str = "docweave",
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; it is read from the session and
-    registered as the checkpoint folder. Only when the setting is missing (a local
-    run) is a fresh temporary folder created and recorded in the session.
+    A cluster names it in ``spark.checkpoint.dir``; it is read from the session and is
+    also where ``DataFrame.checkpoint()`` writes. Only when neither that setting nor a
+    checkpoint folder is set (a local run) is a temporary folder made, once per
+    application, and registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = tempfile.mkdtemp(prefix="docweave-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir()
+    if not folder:
+        folder = _LOCAL_WORK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="docweave-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 _SHIPPED: set[str] = set()
 
 
+def _package_zip() -> bytes:
+    """This package's modules and SQL files as a zip archive, built in memory."""
+    import io
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    return buf.getvalue()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 
     Equivalent to ``--py-files``: the package is zipped into the shared work folder
-    (or, when that is not a local path, a driver-side file that Spark serves to the
-    executors) and added with ``addPyFile``. Needed only by steps that run Python on
-    executors (pandas UDFs and ``mapInPandas``).
+    (through Hadoop's file system, so any cluster store works) and added with
+    ``addPyFile``. Needed only by steps that run Python on executors (pandas UDFs
+    and ``mapInPandas``).
     """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
+    sc = spark.sparkContext
+    app = sc.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = work_dir(spark)
-    if "://" in folder and not folder.startswith("file:"):
-        folder = tempfile.mkdtemp(prefix="docweave-lib-")
-    folder = folder.removeprefix("file:")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, f"docweave-{app}.zip")
-    if not os.path.exists(archive):
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-            for root, _, files in os.walk(pkg_dir):
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(root, name)
-                        z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    archive = f"{work_dir(spark)}/docweave-{app}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray(_package_zip()))
+        finally:
+            out.close()
+    sc.addPyFile(archive)
     _SHIPPED.add(app)

@@ -13,7 +13,6 @@ def spark():
     from docweave.session import build_session
     s = build_session("local[8]", "docweave-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="docweave-test-ckpt-"),
     })
     s.sparkContext.setLogLevel("ERROR")
     yield s
