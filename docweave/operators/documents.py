@@ -5,10 +5,11 @@ table, instead of joining all six tables and grouping the product: genres would
 otherwise multiply credits. Each aggregate is a hash aggregate on ``filmwork_id``
 with map-side partial aggregation (repeated links collapse before the shuffle), and
 the film table joins the two aggregates on the same key, so the joins reuse that
-partitioning. Small fixed tables (``career``, ``genre``) are joined by Catalyst as
-broadcasts after its own size check; hot people or genres therefore never
-concentrate in one reducer of the credit join, and adaptive execution splits any
-skewed partition that remains.
+partitioning. The small role and genre tables are broadcast after a row-count check
+(:func:`~docweave.operators.partitioning.small_dimension`), so a role or genre
+holding a large share of all links never concentrates in one reducer; the person
+join is a shuffle join whose skewed partitions (placeholder people credited
+throughout the catalogue) adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from docweave.functions.document import (
     empty_to_null, lower_values, normalize_rating, person_names, person_objects,
 )
+from docweave.operators.partitioning import small_dimension
 from docweave.schemas import DOCUMENT_FIELDS
 
 # Role names a document carries, matched exactly against career.name.
@@ -40,7 +42,8 @@ def genre_sets(genres_filmworks: DataFrame, genre: DataFrame, film_ids: DataFram
     one name collapse in the set.
     """
     links = restrict(genres_filmworks.select("filmwork_id", "genre_id"), film_ids, "filmwork_id")
-    names = genre.where(F.col("name").isNotNull()).select(F.col("id").alias("genre_id"), "name")
+    names = small_dimension(
+        genre.where(F.col("name").isNotNull()).select(F.col("id").alias("genre_id"), "name"))
     return (links.join(names, "genre_id")
             .groupBy("filmwork_id")
             .agg(F.array_sort(F.collect_set("name")).alias("genres")))
@@ -59,7 +62,8 @@ def credits(persons_filmworks: DataFrame, person: DataFrame, career: DataFrame,
     careers = career.where(F.col("name").isNotNull())
     if roles is not None:
         careers = careers.where(F.col("name").isin(*roles))
-    careers = careers.select(F.col("id").alias("role_id"), F.col("name").alias("role"))
+    careers = small_dimension(
+        careers.select(F.col("id").alias("role_id"), F.col("name").alias("role")))
     people = person.select(F.col("id").alias("person_id"), "full_name")
     return links.join(careers, "role_id").join(people, "person_id")
 

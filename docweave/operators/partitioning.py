@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -18,3 +19,21 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Largest dimension (rows) joined by broadcast without relying on table statistics.
+DIMENSION_ROWS = 100_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """Mark a dimension table for broadcast after checking that it is small.
+
+    Roles and genres have a handful of distinct ids; joining a bridge to them by a
+    shuffle would put every row of one role in one task. File sources let Catalyst
+    broadcast them by size on its own, but a source without statistics (JDBC) would
+    not be. The row count here is an action on the small table only; beyond
+    ``max_rows`` the frame is returned as is and the join stays a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from docweave.operators.documents import DOCUMENT_ROLES
+from docweave.operators.partitioning import small_dimension
 from docweave.sources.state import SOURCES
 
 
@@ -25,7 +26,7 @@ def dangling_links(filmwork: DataFrame, person: DataFrame, genre: DataFrame, car
           .agg(F.count(F.lit(1)).alias("links"))
           .join(_exists(filmwork, "filmwork_id", "f_ok"), "filmwork_id", "left")
           .join(_exists(person, "person_id", "p_ok"), "person_id", "left")
-          .join(_exists(career, "role_id", "r_ok"), "role_id", "left"))
+          .join(small_dimension(_exists(career, "role_id", "r_ok")), "role_id", "left"))
     pf_problems = F.array(
         F.when(F.col("f_ok").isNull(), F.lit("missing_film")),
         F.when(F.col("p_ok").isNull(), F.lit("missing_person")),
@@ -37,7 +38,7 @@ def dangling_links(filmwork: DataFrame, person: DataFrame, genre: DataFrame, car
     gf = (genres_filmworks.groupBy("filmwork_id", "genre_id")
           .agg(F.count(F.lit(1)).alias("links"))
           .join(_exists(filmwork, "filmwork_id", "f_ok"), "filmwork_id", "left")
-          .join(_exists(genre, "genre_id", "g_ok"), "genre_id", "left"))
+          .join(small_dimension(_exists(genre, "genre_id", "g_ok")), "genre_id", "left"))
     gf_problems = F.array(
         F.when(F.col("f_ok").isNull(), F.lit("missing_film")),
         F.when(F.col("g_ok").isNull(), F.lit("missing_genre")))
@@ -202,7 +203,7 @@ def document_quality_report(docs: DataFrame, filmwork: DataFrame, person: DataFr
                .alias("dangling_credits")))
     gf = (genres_filmworks.groupBy("filmwork_id", "genre_id").agg(F.count(F.lit(1)).alias("n"))
           .join(film_ids, "filmwork_id", "left")
-          .join(_exists(genre, "genre_id", "g_ok"), "genre_id", "left")
+          .join(small_dimension(_exists(genre, "genre_id", "g_ok")), "genre_id", "left")
           .agg(F.sum(F.when(F.col("f_ok").isNull() | F.col("g_ok").isNull(), F.col("n")))
                .alias("dangling_genre_links")))
     return _as_checks(d, ["films", "no_genre"]).unionByName(
