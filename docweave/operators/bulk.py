@@ -211,3 +211,19 @@ def reply_body(items: list[dict]) -> str:
     """Serialise a bulk reply (used by transports and tests)."""
     return json.dumps({"took": 1, "errors": any("error" in i.get("index", {}) for i in items),
                        "items": items})
+
+
+def payload_size_stats(payloads: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Sizes of bulk payloads in UTF-8 bytes: count, total, approximate percentiles, maximum.
+
+    Used to choose how many documents fit in one bulk request body. Percentiles are
+    approximate (``percentile_approx`` sketches merge across partitions).
+    """
+    size = F.octet_length("payload")
+    return payloads.agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum(size).cast(LongType()).alias("total_bytes"),
+        F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy).alias("_p"),
+        F.max(size).alias("max_bytes")).select(
+        "documents", "total_bytes", F.col("_p")[0].alias("p50_bytes"),
+        F.col("_p")[1].alias("p90_bytes"), F.col("_p")[2].alias("p99_bytes"), "max_bytes")

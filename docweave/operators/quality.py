@@ -223,3 +223,46 @@ def _as_checks(one_row: DataFrame, names: list[str]) -> DataFrame:
         F.struct(F.lit(c).alias("check"),
                  F.coalesce(F.col(c), F.lit(0)).cast(LongType()).alias("count"))
         for c in names])).alias("r")).select("r.*")
+
+
+# Bridge columns whose values can concentrate links: (bridge, key column).
+SKEW_KEYS = (("persons_filmworks", "person_id"), ("persons_filmworks", "filmwork_id"),
+             ("genres_filmworks", "genre_id"), ("genres_filmworks", "filmwork_id"))
+
+
+def link_skew(persons_filmworks: DataFrame, genres_filmworks: DataFrame, k: int = 10,
+              salt_buckets: int = 64) -> DataFrame:
+    """The ``k`` heaviest values of each bridge key column and their share of its rows.
+
+    Shows which people, genres or films concentrate links (and so tasks) before a
+    join on that column. Counts are partial aggregates; the ranking is salted in two
+    stages so no task ranks every value of a column; ties go to the lower value.
+    """
+    tables = {"persons_filmworks": persons_filmworks, "genres_filmworks": genres_filmworks}
+    counts, totals = [], []
+    for bridge, key in SKEW_KEYS:
+        per_value = (tables[bridge].groupBy(F.col(key).alias("value"))
+                     .agg(F.count(F.lit(1)).alias("links"))
+                     .select(F.lit(bridge).alias("bridge"), F.lit(key).alias("key"),
+                             "value", "links"))
+        counts.append(per_value)
+        totals.append(tables[bridge].agg(F.count(F.lit(1)).alias("total"))
+                      .select(F.lit(bridge).alias("bridge"), F.lit(key).alias("key"), "total"))
+    all_counts = counts[0]
+    for c in counts[1:]:
+        all_counts = all_counts.unionByName(c)
+    all_totals = totals[0]
+    for t in totals[1:]:
+        all_totals = all_totals.unionByName(t)
+    order = [F.col("links").desc(), F.col("value").asc()]
+    local = (all_counts.withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(salt_buckets)))
+             .withColumn("_r", F.row_number().over(
+                 Window.partitionBy("bridge", "key", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    top = (local.withColumn("rank", F.row_number().over(
+               Window.partitionBy("bridge", "key").orderBy(*order)))
+           .where(F.col("rank") <= k))
+    return (top.join(all_totals, ["bridge", "key"])
+            .select("bridge", "key", F.col("rank").cast("int"), "value",
+                    F.col("links").cast(LongType()),
+                    (F.col("links") / F.col("total")).alias("share")))

@@ -57,3 +57,8 @@ def bulk_bodies(spark: SparkSession, base: str, chunk_size: int = 100,
     """Bulk request bodies of at most ``chunk_size`` documents, each film in one body."""
     return bulk.bulk_bodies(bulk.bulk_payloads(backfill_documents(spark, base), index_name),
                             chunk_size)
+
+
+def payload_size_stats(spark: SparkSession, base: str, index_name: str = "movies") -> DataFrame:
+    """Byte sizes of every document's bulk payload, for sizing request bodies."""
+    return bulk.payload_size_stats(bulk.bulk_payloads(backfill_documents(spark, base), index_name))

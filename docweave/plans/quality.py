@@ -56,3 +56,9 @@ def document_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.document_quality_report(
         documents.documents_from(c), c.table("filmwork"), c.table("person"), c.table("genre"),
         c.table("persons_filmworks"), c.table("genres_filmworks"))
+
+
+def link_skew(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The heaviest keys of each bridge column and their share of its links."""
+    c = Catalog(spark, base)
+    return quality.link_skew(c.table("persons_filmworks"), c.table("genres_filmworks"), k)

@@ -165,3 +165,13 @@ def test_snapshot_and_upsert(spark):
     merged = {r["id"]: (r["origin"], r["body"]) for r in index.index_upsert(snap, docs).collect()}
     assert merged["a"] == ("kept", "new") and merged["c"] == ("kept", "k")
     assert merged["b"][0] == "rebuilt" and json.loads(merged["b"][1])["title"] == "T"
+
+
+def test_payload_size_stats(spark):
+    base = data_dir("sf0.001")
+    sizes = sorted(len(r["payload"].encode("utf-8"))
+                   for r in documents.bulk_payloads(spark, base).collect())
+    stats = documents.payload_size_stats(spark, base).first()
+    assert stats["documents"] == len(sizes) and stats["total_bytes"] == sum(sizes)
+    assert stats["max_bytes"] == sizes[-1]
+    assert sizes[0] <= stats["p50_bytes"] <= stats["p90_bytes"] <= stats["p99_bytes"] <= sizes[-1]
