@@ -79,11 +79,13 @@ def document_rejects(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 @dataclass
 class RunReport:
     run_id: int
+    version: int
     attempt: str
     target: DocumentTarget
 
     def documents(self) -> DataFrame:
-        return self.target.run_documents(self.run_id, self.attempt)
+        """The documents this run wrote."""
+        return self.target.version_documents(self.version, self.attempt)
 
 
 def open_target(spark: SparkSession, base: str, target_root: str) -> DocumentTarget:
@@ -91,8 +93,9 @@ def open_target(spark: SparkSession, base: str, target_root: str) -> DocumentTar
     return DocumentTarget(spark, target_root, seed_state=Catalog(spark, base).table("sync_state"))
 
 
-def write_run(target: DocumentTarget, run_id: int, docs: DataFrame, kind: str = "delta") -> str:
-    """Write valid documents and rejects, and commit them; returns the attempt token."""
+def write_run(target: DocumentTarget, run_id: int, docs: DataFrame, kind: str = "delta"
+              ) -> tuple[int, str]:
+    """Write valid documents and rejects, and commit them; returns ``(version, attempt)``."""
     valid, rejected = document_rejects(docs)
     return target.write_run(run_id, valid, rejects=rejected, kind=kind)
 
@@ -111,9 +114,9 @@ def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
     state = target.state()
     run_id = next_run_id(state)
     changes = Changes(Catalog(spark, base), offsets_map(state), sources).materialize()
-    attempt = write_run(target, run_id, sync_documents(changes))
+    version, attempt = write_run(target, run_id, sync_documents(changes))
     target.append_state(changes.next_watermarks(run_id))
-    return RunReport(run_id, attempt, target)
+    return RunReport(run_id, version, attempt, target)
 
 
 def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
@@ -132,9 +135,10 @@ def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
                      F.coalesce("m", ts_literal(DEFAULT_WATERMARK)).alias("watermark"))
              for s in SOURCES]
     watermarks = marks[0].unionByName(marks[1]).unionByName(marks[2]).checkpoint(eager=True)
-    attempt = write_run(target, run_id, documents.documents_from(catalog), kind="snapshot")
+    version, attempt = write_run(target, run_id, documents.documents_from(catalog),
+                                 kind="snapshot")
     target.append_state(watermarks)
-    return RunReport(run_id, attempt, target)
+    return RunReport(run_id, version, attempt, target)
 
 
 def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_size: int = 100,
@@ -162,7 +166,7 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
             one = Changes(catalog, changes.offsets, (source,),
                           batch.select("source", "id", "updated_at"))
             run_id = next_run_id(target.state())
-            attempt = write_run(target, run_id, sync_documents(one))
+            version, attempt = write_run(target, run_id, sync_documents(one))
             target.append_state(one.next_watermarks(run_id))
-            reports.append(RunReport(run_id, attempt, target))
+            reports.append(RunReport(run_id, version, attempt, target))
     return reports
