@@ -128,3 +128,18 @@ def test_paged_catch_up_converges(spark, catalogs, scratch):
     for r in sync.open_target(spark, v2, target_root).own_state().orderBy("run_id").collect():
         assert r["watermark"] >= marks.get(r["source"], r["watermark"])
         marks[r["source"]] = r["watermark"]
+
+
+def test_compaction_keeps_the_current_table(spark, catalogs, scratch):
+    v1, v2 = catalogs
+    target_root = os.path.join(scratch, "target")
+    sync.run_backfill(spark, v1, target_root)
+    sync.run_sync(spark, v2, target_root)
+    target = sync.open_target(spark, v2, target_root)
+    before = _rows(target.current())
+    version, _ = target.compact()
+    assert _rows(target.current()) == before
+    read_versions = {r["version"] for r in
+                     target.versions.read("docs", TABLES["filmwork"], since_snapshot=True)
+                     .select("version").distinct().collect()}
+    assert read_versions == {version}
