@@ -14,11 +14,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     enough partitions (any large table), the frame is returned unchanged, so this
     adds no shuffle at scale.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the input as is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 # Largest dimension (rows) joined by broadcast without relying on table statistics.

@@ -41,8 +41,13 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint folder is set (a local run) is a temporary folder made, once per
     application, and registered as the checkpoint folder.
     """
-    sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session: the server owns the checkpoint folder.
+        return (folder or _LOCAL_WORK.setdefault(
+            "connect", tempfile.mkdtemp(prefix="docweave-"))).rstrip("/")
     if not folder:
         folder = sc.getCheckpointDir()
     if not folder:
@@ -80,7 +85,11 @@ def ship_library(spark: SparkSession) -> None:
     ``addPyFile``. Needed only by steps that run Python on executors (pandas UDFs
     and ``mapInPandas``).
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        _ship_to_connect(spark)
+        return
     app = sc.applicationId
     if app in _SHIPPED:
         return
@@ -96,3 +105,17 @@ def ship_library(spark: SparkSession) -> None:
             out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def _ship_to_connect(spark: SparkSession) -> None:
+    """Upload the package as a Python artifact of a Spark Connect session."""
+    import os
+
+    if "connect" in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="docweave-lib-")
+    archive = os.path.join(folder, "docweave.zip")
+    with open(archive, "wb") as f:
+        f.write(_package_zip())
+    spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add("connect")
