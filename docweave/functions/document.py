@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from docweave.schemas import DOCUMENT_FIELDS
 
 
-def person_pair(id_col: str | Column = "person_id", name_col: str | Column = "full_name") -> Column:
+def person_pair(id_col: str = "person_id", name_col: str = "full_name") -> Column:
     """A person as ``{id, full_name}``, the id as text."""
-    return F.struct(F.col(id_col).cast("string").alias("id") if isinstance(id_col, str)
-                    else id_col.cast("string").alias("id"),
-                    (F.col(name_col) if isinstance(name_col, str) else name_col).alias("full_name"))
+    return F.struct(F.col(id_col).cast("string").alias("id"), F.col(name_col).alias("full_name"))
 
 
 def normalize_rating(col: str | Column = "rating") -> Column:

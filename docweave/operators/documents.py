@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.document import (
-    empty_to_null, lower_values, normalize_rating, person_names, person_objects,
+    empty_to_null, lower_values, normalize_rating, person_names, person_objects, person_pair,
 )
 from docweave.operators.partitioning import small_dimension
 from docweave.schemas import DOCUMENT_FIELDS
@@ -77,7 +77,7 @@ def role_sets(persons_filmworks: DataFrame, person: DataFrame, career: DataFrame
     pairs of its own role (other rows give NULL, which sets ignore).
     """
     c = credits(persons_filmworks, person, career, roles, film_ids)
-    pair = F.struct(F.col("person_id").alias("id"), F.col("full_name"))
+    pair = person_pair("person_id", "full_name")
     return (c.groupBy("filmwork_id")
             .agg(*[F.array_sort(F.collect_set(F.when(F.col("role") == r, pair))).alias(r)
                    for r in roles]))
@@ -91,7 +91,7 @@ def film_roles(persons_filmworks: DataFrame, person: DataFrame, career: DataFram
     """
     c = credits(persons_filmworks, person, career, roles=None)
     c = c.join(filmwork.select(F.col("id").alias("filmwork_id")), "filmwork_id", "left_semi")
-    pair = F.struct(F.col("person_id").alias("id"), F.col("full_name"))
+    pair = person_pair("person_id", "full_name")
     return (c.groupBy("filmwork_id", "role")
             .agg(F.array_sort(F.collect_set(pair)).alias("people")))
 
