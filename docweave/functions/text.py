@@ -10,6 +10,7 @@ stemmer. The stemmers are written from the published algorithm descriptions
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import regex
@@ -39,6 +40,25 @@ _WORD_CHAR = regex.compile(r"[\p{L}\p{Nd}\p{Extended_Pictographic}\p{Regional_In
 _BOUNDARY = regex.compile(r"\b", flags=regex.WORD | regex.V1)
 
 
+# Texts made only of these characters (ASCII without the underscore, Latin letters with
+# diacritics, Greek and Cyrillic letters, white space) need just four word-boundary
+# rules: letters join across . : ' and digits across . , ; ' when the same kind of
+# character follows. Such texts are segmented with one compiled pattern; any other
+# text takes the full Unicode segmentation.
+_SIMPLE_TEXT = re.compile(
+    "[\t\n\x0b\x0c\r\x20-\x5e\x60-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+    "\u0388-\u038a\u038c\u038e-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u04ff]*")
+_SIMPLE_WORD = re.compile(
+    r"[^\W_]+(?:(?:(?<=[^\W\d_])[.:'](?=[^\W\d_])|(?<=\d)[.,;'](?=\d))[^\W_]+)*")
+
+
+def _segments(text: str) -> list[str]:
+    """Word segments (UAX #29) of ``text`` that hold a letter, digit or emoji."""
+    if _SIMPLE_TEXT.fullmatch(text):
+        return _SIMPLE_WORD.findall(text)
+    return [seg for seg in _BOUNDARY.split(text) if seg and _WORD_CHAR.search(seg)]
+
+
 def word_tokens(text: str | None) -> list[str]:
     """Lower-cased word tokens of ``text`` in order (Unicode default word boundaries).
 
@@ -47,13 +67,17 @@ def word_tokens(text: str | None) -> list[str]:
     """
     if not text:
         return []
-    out = []
-    for seg in _BOUNDARY.split(text):
-        if not seg or not _WORD_CHAR.search(seg):
-            continue
-        for start in range(0, len(seg), MAX_TOKEN_LENGTH):
-            out.append(seg[start:start + MAX_TOKEN_LENGTH].lower())
-    return out
+    return [seg[start:start + MAX_TOKEN_LENGTH].lower()
+            for seg in _segments(text) for start in range(0, len(seg), MAX_TOKEN_LENGTH)]
+
+
+def word_tokens_reference(text: str | None) -> list[str]:
+    """:func:`word_tokens` computed with the full segmentation only (used to check it)."""
+    if not text:
+        return []
+    return [seg[start:start + MAX_TOKEN_LENGTH].lower()
+            for seg in _BOUNDARY.split(text) if seg and _WORD_CHAR.search(seg)
+            for start in range(0, len(seg), MAX_TOKEN_LENGTH)]
 
 
 # ---------------------------------------------------------------------------

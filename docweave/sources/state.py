@@ -38,20 +38,25 @@ def resume_offsets(sync_state: DataFrame, sources=SOURCES) -> DataFrame:
     Sources without a saved row get 1700-01-01 and a NULL run_id.
     """
     spark = sync_state.sparkSession
-    last = (sync_state.where(F.col("watermark").isNotNull() & F.col("source").isin(*sources))
-            .groupBy("source")
-            .agg(F.max(F.struct("run_id", "committed_at", "watermark")).alias("last"))
-            .select("source", F.col("last.watermark").alias("watermark"),
-                    F.col("last.run_id").alias("run_id")))
+    last = _last_saved(sync_state, sources)
     return (sources_frame(spark, sources).join(last, "source", "left")
             .select("source",
                     F.coalesce("watermark", ts_literal(DEFAULT_WATERMARK)).alias("watermark"),
                     F.col("run_id").cast(LongType()).alias("run_id")))
 
 
+def _last_saved(sync_state: DataFrame, sources) -> DataFrame:
+    return (sync_state.where(F.col("watermark").isNotNull() & F.col("source").isin(*sources))
+            .groupBy("source")
+            .agg(F.max(F.struct("run_id", "committed_at", "watermark")).alias("last"))
+            .select("source", F.col("last.watermark").alias("watermark"),
+                    F.col("last.run_id").alias("run_id")))
+
+
 def offsets_map(sync_state: DataFrame, sources=SOURCES) -> dict[str, dt.datetime]:
-    """The resume offsets as Python values: one bounded row per source."""
-    return {r["source"]: r["watermark"] for r in resume_offsets(sync_state, sources).collect()}
+    """The resume offsets as Python values (at most one aggregated row per source)."""
+    saved = {r["source"]: r["watermark"] for r in _last_saved(sync_state, sources).collect()}
+    return {s: saved.get(s, DEFAULT_WATERMARK) for s in sources}
 
 
 def next_run_id(sync_state: DataFrame) -> int:

@@ -41,3 +41,13 @@ def test_tokens_are_lower_case_words(text):
         # Lower-casing may lengthen a character (İ), so the 255 limit is checked on input.
         assert tok and tok == tok.lower()
         assert not any(c.isspace() for c in tok)
+
+
+TRICKY = "aZé ßЖж1 0.,;:'’-_\\tΣσΑİ́👍日"
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.text(alphabet=TRICKY, max_size=60))
+def test_fast_segmentation_matches_full_segmentation(text):
+    from docweave.functions.text import word_tokens_reference
+    assert word_tokens(text) == word_tokens_reference(text)
