@@ -64,10 +64,3 @@ def next_run_id(sync_state: DataFrame) -> int:
     top = sync_state.agg(F.max("run_id")).first()[0]
     return 1 if top is None else int(top) + 1
 
-
-STATE_ROW = StructType([
-    StructField("run_id", LongType()),
-    StructField("source", StringType()),
-    StructField("watermark", TimestampNTZType()),
-    StructField("committed_at", TimestampNTZType()),
-])
