@@ -52,11 +52,31 @@ _SIMPLE_WORD = re.compile(
     r"[^\W_]+(?:(?:(?<=[^\W\d_])[.:'](?=[^\W\d_])|(?<=\d)[.,;'](?=\d))[^\W_]+)*")
 
 
+# Apostrophes join two letters (or digits) only; one cannot start a word segment.
+_APOSTROPHES = "'\u2019\uff07"
+
+
+def _full_segments(text: str) -> list[str]:
+    """Word segments by the full Unicode rules, holding a letter, digit or emoji.
+
+    The segmenter used here keeps an apostrophe at the start of a segment attached to
+    the word after it ('twas); the rules give the apostrophe a segment of its own, so
+    it is cut off.
+    """
+    out = []
+    for seg in _BOUNDARY.split(text):
+        if seg and seg[0] in _APOSTROPHES:
+            seg = seg.lstrip(_APOSTROPHES)
+        if seg and _WORD_CHAR.search(seg):
+            out.append(seg)
+    return out
+
+
 def _segments(text: str) -> list[str]:
     """Word segments (UAX #29) of ``text`` that hold a letter, digit or emoji."""
     if _SIMPLE_TEXT.fullmatch(text):
         return _SIMPLE_WORD.findall(text)
-    return [seg for seg in _BOUNDARY.split(text) if seg and _WORD_CHAR.search(seg)]
+    return _full_segments(text)
 
 
 def word_tokens(text: str | None) -> list[str]:
@@ -76,8 +96,7 @@ def word_tokens_reference(text: str | None) -> list[str]:
     if not text:
         return []
     return [seg[start:start + MAX_TOKEN_LENGTH].lower()
-            for seg in _BOUNDARY.split(text) if seg and _WORD_CHAR.search(seg)
-            for start in range(0, len(seg), MAX_TOKEN_LENGTH)]
+            for seg in _full_segments(text) for start in range(0, len(seg), MAX_TOKEN_LENGTH)]
 
 
 # ---------------------------------------------------------------------------

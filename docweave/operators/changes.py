@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from docweave.session import work_dir
 from docweave.sources.state import SOURCES, ts_literal
 
 # How each polled source reaches films: bridge table and its key column.
@@ -239,15 +240,21 @@ def ordered_sequence(df: DataFrame, group_col: str, order_cols: list[str],
     partition and numbered locally. The per-partition counts, at most
     ``partitions x groups`` rows, give each partition its starting offset, and that
     small table is broadcast back.
+
+    The partitioned rows are checkpointed with their partition and local index
+    before both passes read them: range bounds come from sampling, so two separate
+    evaluations could cut the rows differently.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pos = F.monotonically_increasing_id()
     ranged = (df.repartitionByRange(n, group_col, *order_cols)
               .sortWithinPartitions(group_col, *order_cols)
               .withColumn("_pos", pos)
               .withColumn("_part", F.shiftright("_pos", 33))
-              .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))))
+              .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_n"),
                                                     F.min("_local").alias("_first"))
     before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(

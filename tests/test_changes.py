@@ -72,3 +72,19 @@ def test_changed_rows_filter_reaches_the_scan(spark):
     plan = changes.changed_films(spark, data_dir("sf0.01"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(updated_at), GreaterThanOrEqual(updated_at," in plan
+
+
+
+def test_ordered_sequence_with_sampled_bounds(spark):
+    # Enough rows per partition that range bounds come from a sample, not every row;
+    # only 1,000 distinct stamps, so ties are split by id across partitions.
+    from pyspark.sql import Window
+    df = spark.range(0, 400_000, numPartitions=8).select(
+        F.lit("s").alias("source"), F.format_string("%07d", "id").alias("id"),
+        F.expr("timestamp_ntz'2026-01-01 00:00:00' + "
+               "make_interval(0, 0, 0, 0, 0, 0, cast(id % 1000 as decimal(18, 6)))")
+        .alias("updated_at"))
+    seq = ordered_sequence(df, "source", ["updated_at", "id"], 16)
+    want = F.row_number().over(Window.partitionBy("source").orderBy("updated_at", "id"))
+    assert seq.withColumn("want", want).where(F.col("seq") != F.col("want")).count() == 0
+    assert seq.count() == 400_000
