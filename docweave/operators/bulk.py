@@ -12,7 +12,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -38,19 +38,22 @@ def delete_payload(index_name: str, id_col: str = "id"):
     return bulk_action(index_name, id_col, action="delete")
 
 
-def bulk_bodies(payloads: DataFrame, chunk_size: int = 100) -> DataFrame:
+def bulk_bodies(payloads: DataFrame, chunk_size: int = 100, buckets: int | None = None
+                ) -> DataFrame:
     """``(body_no, n_docs, body)``: payloads grouped into bodies of at most ``chunk_size``.
 
-    Rows are numbered inside their own partition (``monotonically_increasing_id``
-    keeps the partition index in its upper bits), so a body never spans partitions,
-    every group holds at most ``chunk_size`` rows, and no global ordering is needed.
+    Documents are spread over hash buckets of their id and numbered by id inside each
+    bucket, so the assignment depends only on the ids: a recomputed task (after a lost
+    executor) rebuilds exactly the same bodies. Buckets are balanced because ids are
+    unique, and each body groups at most ``chunk_size`` rows.
     """
-    pos = F.monotonically_increasing_id()
-    part = F.shiftright(pos, 33)
-    local = pos.bitwiseAND(F.lit((1 << 33) - 1))
-    keyed = payloads.select(
-        (F.shiftleft(part, 33) + F.floor(local / F.lit(chunk_size))).cast(LongType())
-        .alias("body_no"), "payload")
+    n = buckets or int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("id"), F.lit(n))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("id"))
+    keyed = (payloads.withColumn("_bucket", bucket).withColumn("_rank", rank)
+             .select((F.shiftleft(F.col("_bucket"), 33)
+                      + F.floor((F.col("_rank") - 1) / F.lit(chunk_size)))
+                     .cast(LongType()).alias("body_no"), "payload"))
     return (keyed.groupBy("body_no")
             .agg(F.count(F.lit(1)).cast("int").alias("n_docs"),
                  F.concat(F.concat_ws("\n", F.collect_list("payload")), F.lit("\n"))
