@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from docweave.operators import documents, index
+from docweave.operators import bulk, documents, index
 from docweave.operators.changes import Changes
 from docweave.schemas import DOCUMENT_FIELDS
 from docweave.session import work_dir
@@ -170,3 +170,38 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
             target.append_state(one.next_watermarks(run_id))
             reports.append(RunReport(run_id, version, attempt, target))
     return reports
+
+
+def run_sync_to_index(spark: SparkSession, base: str, target_root: str, transport_factory,
+                      sources=SOURCES, index_name: str = "movies", chunk_size: int = 100,
+                      max_attempts: int = 5) -> RunReport:
+    """One incremental run whose sink is a search index reached through a bulk endpoint.
+
+    The affected documents become bulk bodies of at most ``chunk_size`` documents,
+    one version per film. Posting happens while the replies are written: exactly
+    one action, so every body is sent once per successful task. Rejected items are
+    then read from the stored replies into a rejects table, the run is committed,
+    and only after that do the offsets move. ``transport_factory`` builds, on each
+    executor, a callable that posts one body and returns the reply text.
+    """
+    work_dir(spark)
+    target = open_target(spark, base, target_root)
+    state = target.state()
+    run_id = next_run_id(state)
+    changes = Changes(Catalog(spark, base), offsets_map(state), sources).materialize()
+    bodies = bulk.bulk_bodies(bulk.bulk_payloads(sync_documents(changes), index_name),
+                              chunk_size)
+    version = target.next_version(run_id)
+    attempt = target.versions.new_attempt()
+    target.versions.write("replies", version, attempt,
+                          bulk.bulk_load(bodies, transport_factory, max_attempts))
+    stored = spark.read.schema(bulk.REPLY_SCHEMA).parquet(
+        target.versions.path("replies", version, attempt))
+    replies = stored.select(F.col("body_no").alias("reply_id"),
+                            F.lit(run_id).cast(LongType()).alias("run_id"),
+                            F.localtimestamp().alias("sent_at"), F.col("reply").alias("body"))
+    target.versions.write("bulk_rejects", version, attempt, bulk.bulk_rejects(replies))
+    target.versions.write("bulk_quarantine", version, attempt, bulk.unreadable_replies(replies))
+    target.versions.commit(version, attempt, kind="bulk")
+    target.append_state(changes.next_watermarks(run_id))
+    return RunReport(run_id, version, attempt, target)

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from docweave.operators import bulk, index
@@ -175,3 +176,39 @@ def test_payload_size_stats(spark):
     assert stats["documents"] == len(sizes) and stats["total_bytes"] == sum(sizes)
     assert stats["max_bytes"] == sizes[-1]
     assert sizes[0] <= stats["p50_bytes"] <= stats["p90_bytes"] <= stats["p99_bytes"] <= sizes[-1]
+
+
+class RejectingTransport:
+    """A fake bulk endpoint (no server): answers every body, failing every third item."""
+
+    def __call__(self, body: bytes) -> str:
+        lines = body.decode("utf-8").rstrip("\n").split("\n")
+        items = []
+        for n, action in enumerate(lines[0::2]):
+            doc_id = json.loads(action)["index"]["_id"]
+            if n % 3 == 2:
+                items.append({"index": {"_id": doc_id, "status": 429, "error": {
+                    "type": "es_rejected_execution_exception", "reason": "made-up"}}})
+            else:
+                items.append({"index": {"_id": doc_id, "status": 201}})
+        return bulk.reply_body(items)
+
+
+def test_sync_to_index_keeps_rejects_and_moves_offsets(spark, scratch):
+    import os
+    import sys
+    from pyspark import cloudpickle
+    from docweave.plans import sync
+    # The fake transport is defined in this test module, so ship it to the workers by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    base = data_dir("sf0.001")
+    root = os.path.join(scratch, "index-target")
+    report = sync.run_sync_to_index(spark, base, root, lambda: RejectingTransport(),
+                                    chunk_size=10)
+    t = report.target
+    rejects = spark.read.parquet(t.versions.path("bulk_rejects", report.version, report.attempt))
+    sent = sync.sync_all(spark, base).count()
+    assert sent > 0
+    assert rejects.count() > 0 and rejects.count() <= sent // 3 + 10
+    assert {r["status"] for r in rejects.collect()} == {429}
+    assert t.own_state().where(F.col("run_id") == report.run_id).count() == 3
