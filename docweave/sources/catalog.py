@@ -7,7 +7,7 @@ fails loudly instead of being inferred into something else.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +51,23 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
 
 class Catalog:
-    """Named tables under one base folder, or at explicit paths, read with declared schemas."""
+    """Named tables under one base folder, or at explicit paths, read with declared schemas.
+
+    ``readers`` maps a table name to a function returning its DataFrame, for tables
+    that live elsewhere, for example ``lambda: read_jdbc(spark, url, "content.filmwork",
+    FILMWORK, "id_bucket", 0, 63)``; their columns are cast to the declared schema.
+    """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
                  paths: Mapping[str, str] | None = None, fmt: str = "parquet",
-                 validate: bool = False):
+                 validate: bool = False,
+                 readers: Mapping[str, Callable[[], DataFrame]] | None = None):
         self.spark = spark
         self.base = base.rstrip("/") if base else None
         self.paths = dict(paths or {})
         self.fmt = fmt
         self.validate = validate
+        self.readers = dict(readers or {})
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -70,6 +77,10 @@ class Catalog:
         return f"{self.base}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
+        if name in self.readers:
+            df = self.readers[name]()
+            check_schema(df.schema, TABLES[name], name)
+            return df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
         return read_declared(self.spark, self.path(name), TABLES[name], self.fmt,
                              self.validate, name)
 

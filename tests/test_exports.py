@@ -71,3 +71,17 @@ def test_land_sources_checks_stored_schemas(spark, scratch):
      .write.parquet(os.path.join(bad, "filmwork.parquet")))
     with pytest.raises(SchemaMismatch):
         landing.land_sources(spark, bad)
+
+
+def test_catalog_takes_other_readers(spark):
+    from docweave.operators import documents as ops
+    from docweave.sources import Catalog
+    base = data_dir("sf0.001")
+    plain = Catalog(spark, base)
+    # Tables served by reader functions (as a JDBC source would be) build the same documents.
+    other = Catalog(spark, readers={n: (lambda n=n: plain.table(n))
+                                    for n in ("filmwork", "person", "genre", "career",
+                                              "persons_filmworks", "genres_filmworks")})
+    a = ops.documents_from(plain)
+    b = ops.documents_from(other)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
