@@ -122,3 +122,56 @@ def test_drift_matches_brute_force(spark, scale):
     assert got_status == want_status
     got_fields = {(r["id"], r["field"]) for r in index.index_field_drift(spark, base).collect()}
     assert got_fields == want_fields
+
+
+def _snapshot(base):
+    stored = {}
+    for r in pq.read_table(os.path.join(base, "index_docs.parquet")).to_pylist():
+        key = (r["indexed_at"] is not None, r["indexed_at"] or 0,
+               r["body"] is not None, r["body"] or "")
+        if r["doc_id"] not in stored or key > stored[r["doc_id"]][0]:
+            stored[r["doc_id"]] = (key, r["indexed_at"], r["body"])
+    return {k: (v[1], v[2]) for k, v in stored.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_document_json_round_trip(spark, scale):
+    base = data_dir(scale)
+    docs = {r["id"]: r.asDict(recursive=True)
+            for r in documents.backfill_documents(spark, base).collect()}
+    rows = documents.document_json(spark, base).collect()
+    assert len(rows) == len(docs)
+    for r in rows:
+        parsed = json.loads(r["json"])
+        assert list(parsed) == list(DOCUMENT_FIELDS) and parsed == docs[r["id"]]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_and_repair_match_brute_force(spark, scale):
+    from docweave.plans import sync
+    base = data_dir(scale)
+    snap = _snapshot(base)
+    rebuilt = {r["id"]: r.asDict(recursive=True) for r in sync.sync_all(spark, base).collect()}
+    got = {r["id"]: r for r in sync.index_upsert(spark, base).collect()}
+    assert set(got) == set(snap) | set(rebuilt)
+    for i, r in got.items():
+        if i in rebuilt:
+            assert r["origin"] == "rebuilt" and r["indexed_at"] is None
+            assert json.loads(r["body"]) == rebuilt[i]
+        else:
+            assert (r["origin"], r["indexed_at"], r["body"]) == ("kept",) + snap[i]
+    drift = {r["id"]: r["status"] for r in index.index_drift(spark, base).collect()}
+    payloads = {r["id"]: r["payload"] for r in documents.bulk_payloads(spark, base).collect()}
+    actions = {r["id"]: (r["action"], r["payload"])
+               for r in index.repair_actions(spark, base).collect()}
+    want = {}
+    for i, s in drift.items():
+        if s in ("missing", "stale"):
+            want[i] = ("index", payloads[i])
+        elif s == "orphan":
+            want[i] = ("delete", json.dumps({"delete": {"_index": "movies", "_id": i}}))
+    assert set(actions) == set(want)
+    for i, (action, payload) in actions.items():
+        assert action == want[i][0]
+        assert [json.loads(x) for x in payload.split("\n")] == \
+            [json.loads(x) for x in want[i][1].split("\n")]
