@@ -110,14 +110,19 @@ def repair_actions(drift: DataFrame, docs: DataFrame, index_name: str = "movies"
 
 
 def index_upsert(snapshot: DataFrame, rebuilt_docs: DataFrame) -> DataFrame:
-    """Stored snapshot with rebuilt documents replacing stored ones by id."""
+    """Stored snapshot with rebuilt documents replacing stored ones by id.
+
+    Stored rows whose id was rebuilt are removed with an anti-join (a broadcast when
+    the rebuilt set is small, so the stored index is not shuffled); all other stored
+    rows are kept unchanged.
+    """
     rebuilt = document_json_rows(rebuilt_docs)
-    kept = snapshot.select(F.col("doc_id").alias("id"), "indexed_at", "body")
-    j = kept.join(rebuilt, "id", "full_outer")
-    return j.select("id",
-                    F.when(F.col("json").isNotNull(), "rebuilt").otherwise("kept").alias("origin"),
-                    F.when(F.col("json").isNull(), F.col("indexed_at")).alias("indexed_at"),
-                    F.coalesce("json", "body").alias("body"))
+    kept = (snapshot.select(F.col("doc_id").alias("id"), "indexed_at", "body")
+            .join(rebuilt.select("id"), "id", "left_anti")
+            .select("id", F.lit("kept").alias("origin"), "indexed_at", "body"))
+    return kept.unionByName(rebuilt.select(
+        "id", F.lit("rebuilt").alias("origin"),
+        F.lit(None).cast("timestamp_ntz").alias("indexed_at"), F.col("json").alias("body")))
 
 
 # ---------------------------------------------------------------------------

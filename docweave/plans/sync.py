@@ -101,13 +101,15 @@ def write_run(target: DocumentTarget, run_id: int, docs: DataFrame, kind: str =
 
 
 def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
-             target: DocumentTarget | None = None) -> RunReport:
+             target: DocumentTarget | None = None, compact_every: int | None = None
+             ) -> RunReport:
     """One incremental run over ``sources`` into the target at ``target_root``.
 
     Steps: resume offsets from the target's state; materialise the change set once;
     rebuild the affected documents; write them (and rejects) and commit; then append
     one watermark row per source. An empty change set writes an empty version and
-    still commits the unchanged watermarks.
+    still commits the unchanged watermarks. With ``compact_every``, the target is
+    compacted into a new snapshot once that many versions follow the last one.
     """
     work_dir(spark)
     target = target or open_target(spark, base, target_root)
@@ -116,6 +118,8 @@ def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
     changes = Changes(Catalog(spark, base), offsets_map(state), sources).materialize()
     version, attempt = write_run(target, run_id, sync_documents(changes))
     target.append_state(changes.next_watermarks(run_id))
+    if compact_every and target.versions_since_snapshot() >= compact_every:
+        target.compact()
     return RunReport(run_id, version, attempt, target)
 
 

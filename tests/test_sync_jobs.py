@@ -81,8 +81,8 @@ def test_incremental_equals_full_rebuild(spark, catalogs, scratch):
     assert report.documents().count() > 0
     current = sync.open_target(spark, v2, target).current()
     assert _rows(current) == _rows(documents.backfill_documents(spark, v2))
-    # A replay from the new state changes nothing.
-    sync.run_sync(spark, v2, target)
+    # A replay from the new state changes nothing, and compaction keeps the table.
+    sync.run_sync(spark, v2, target, compact_every=1)
     assert _rows(sync.open_target(spark, v2, target).current()) == _rows(current)
 
 
