@@ -146,15 +146,19 @@ def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
 
 
 def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_size: int = 100,
-                       sources=SOURCES) -> list[RunReport]:
+                       sources=SOURCES, batches_per_job: int = 10) -> list[RunReport]:
     """Catch up a long backlog in committed batches of at most ``batch_size`` changes.
 
     Changes are numbered once per source in ``(updated_at, id)`` order (a
-    checkpointed copy). Each batch's documents are written and committed, then that
-    source's watermark moves to the batch's last stamp. A stopped job restarted
-    later resumes from the last committed batch; rows tied on that stamp are sent
-    again, which is harmless, and ties never stall a run because it walks the
-    numbered batches rather than re-reading the watermark.
+    checkpointed copy). Every batch becomes its own document version and its own
+    offset row, the batch's last stamp. ``batches_per_job`` consecutive batches of a
+    source are built and written by one Spark job (one version folder per batch);
+    then their versions are committed and their offsets appended, in batch order.
+    A stopped job resumes from the last committed group: its written but uncommitted
+    versions are never read, rows tied on the last stamp are sent again, which is
+    harmless, and ties never stall a run because it walks the numbered batches
+    rather than re-reading the offset. With ``batches_per_job=1`` every batch is
+    committed on its own.
     """
     work_dir(spark)
     target = open_target(spark, base, target_root)
@@ -165,14 +169,32 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
               batches.groupBy("source").agg(F.max("batch_no").alias("n")).collect()}
     reports = []
     for source in sources:
-        for batch_no in range(1, (counts.get(source) or 0) + 1):
-            batch = batches.where((F.col("source") == source) & (F.col("batch_no") == batch_no))
+        total = counts.get(source) or 0
+        for first in range(1, total + 1, batches_per_job):
+            last = min(first + batches_per_job - 1, total)
+            group = batches.where((F.col("source") == source)
+                                  & F.col("batch_no").between(first, last))
             one = Changes(catalog, changes.offsets, (source,),
-                          batch.select("source", "id", "updated_at"))
-            run_id = next_run_id(target.state())
-            version, attempt = write_run(target, run_id, sync_documents(one))
-            target.append_state(one.next_watermarks(run_id))
-            reports.append(RunReport(run_id, version, attempt, target))
+                          group.select("source", "id", "updated_at"))
+            run0 = next_run_id(target.state())
+            v0 = target.next_version(run0)
+            films = one.batch_films(group).select("batch_no", F.col("filmwork_id").alias("id"))
+            ids = films.select("id").distinct()
+            docs = documents.documents_from(catalog, film_ids=ids)
+            per_batch = films.join(docs, "id").select(
+                (F.col("batch_no") - first + v0).cast(LongType()).alias("version"),
+                *DOCUMENT_FIELDS)
+            attempt = target.versions.new_attempt()
+            target.versions.write_versions("docs", attempt, per_batch)
+            n = last - first + 1
+            target.versions.commit_many([v0 + i for i in range(n)], attempt)
+            marks = (group.groupBy("batch_no").agg(F.max("updated_at").alias("latest"))
+                     .select((F.col("batch_no") - first + run0).cast(LongType()).alias("run_id"),
+                             F.lit(source).alias("source"),
+                             F.greatest("latest", ts_literal(changes.offsets[source]))
+                             .alias("watermark")))
+            target.append_state(marks)
+            reports += [RunReport(run0 + i, v0 + i, attempt, target) for i in range(n)]
     return reports
 
 
