@@ -17,6 +17,6 @@ select p.run_id, count(*) as replies, count(*) filter (where not readable) as un
        count(*) filter (where (case when readable then json_extract(body, '$.errors') end) = 'true') as flagged,
        coalesce(any_value(i.items), 0) as items, coalesce(any_value(i.failed), 0) as failed,
        coalesce(any_value(i.documents), 0) as documents,
-       coalesce(sum(case when readable then cast(json_extract(body, '$.took') as bigint) end), 0) as took_ms
+       cast(coalesce(sum(case when readable then cast(json_extract(body, '$.took') as bigint) end), 0) as bigint) as took_ms
 from parsed p left join per_item i on i.run_id = p.run_id
 group by p.run_id

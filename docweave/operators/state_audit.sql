@@ -12,7 +12,7 @@ with keyed as (
 select run_id, source, 'null_watermark' as problem, count(*) as rows
 from sync_state where watermark is null group by run_id, source
 union all
-select run_id, source, 'repeated_row', sum(n) from (
+select run_id, source, 'repeated_row', cast(sum(n) as bigint) from (
     select run_id, source, count(*) as n from sync_state
     group by run_id, source, watermark, committed_at having count(*) > 1
 ) group by run_id, source
