@@ -104,7 +104,7 @@ def build_documents(filmwork: DataFrame, person: DataFrame, genre: DataFrame, ca
     ``film_ids`` (a one-column ``id`` frame) is applied as a semi-join to the film
     table and to both bridges, so only affected rows are joined and aggregated.
     With ``legacy_names`` the writers and directors name lists repeat the actors'
-    names, reproducing the output of the original sync.
+    names, reproducing the older document format that some consumers still read.
     """
     films = restrict(filmwork.select("id", "title", "description", "rating"), film_ids, "id")
     g = genre_sets(genres_filmworks, genre, film_ids)
