@@ -143,3 +143,21 @@ def test_compaction_keeps_the_current_table(spark, catalogs, scratch):
                      target.versions.read("docs", TABLES["filmwork"], since_snapshot=True)
                      .select("version").distinct().collect()}
     assert read_versions == {version}
+
+
+def test_paged_catch_up_resumes_from_committed_batches(spark, catalogs, scratch):
+    v1, v2 = catalogs
+    target_root = os.path.join(scratch, "target")
+    sync.run_backfill(spark, v1, target_root)
+    # A first job that stopped after the film source; the next job resumes the rest.
+    first = sync.run_paged_catch_up(spark, v2, target_root, batch_size=25,
+                                    sources=("filmwork",), batches_per_job=1)
+    rest = sync.run_paged_catch_up(spark, v2, target_root, batch_size=25, batches_per_job=3)
+    assert first and rest
+    assert _rows(sync.open_target(spark, v2, target_root).current()) == \
+        _rows(documents.backfill_documents(spark, v2))
+    # The resumed job started from the film offset the first job committed.
+    film_batches_again = [r for r in rest if r.target.own_state()
+                          .where((F.col("run_id") == r.run_id) & (F.col("source") == "filmwork"))
+                          .count() > 0]
+    assert len(film_batches_again) <= 1
