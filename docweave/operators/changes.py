@@ -78,7 +78,9 @@ class Changes:
     def affected(self) -> DataFrame:
         """``(id, by_film, by_person, by_genre)`` for existing films reached by any source."""
         flags = {"filmwork": "by_film", "person": "by_person", "genre": "by_genre"}
-        parts = [self.reached(s).select(
+        # The grouping below de-duplicates (partially, on the map side), so the
+        # reached ids are not made distinct per source first.
+        parts = [self.reached(s, distinct=False).select(
                     F.col("filmwork_id").alias("id"),
                     *[F.lit(s == other).alias(flags[other]) for other in SOURCES])
                  for s in self.sources]
