@@ -85,3 +85,13 @@ def test_catalog_takes_other_readers(spark):
     a = ops.documents_from(plain)
     b = ops.documents_from(other)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from docweave.__main__ import main
+    base = data_dir("sf0.001")
+    target = os.path.join(scratch, "cli-target")
+    assert main(["backfill", "--base", base, "--target", target])["run_id"] > 0
+    assert "run_id" in main(["sync", "--base", base, "--target", target, "--sources", "genre"])
+    out = main(["export", "bulk-rejects", "--base", base, "--out", os.path.join(scratch, "x")])
+    assert set(out["written"]) == {"rejects", "quarantine"}
