@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from docweave.schemas import CATALOG_TABLES, TABLES
 
@@ -23,8 +23,11 @@ class SchemaMismatch(ValueError):
 def _fits(stored: DataType, declared: DataType) -> bool:
     if stored == declared:
         return True
-    # Integer ids widen safely to bigint; nothing else is converted silently.
-    return declared.typeName() == "long" and stored.typeName() in ("integer", "short", "byte")
+    # Integer ids widen safely to bigint, and a zoned timestamp converts to the declared
+    # zone-less one (read in the session time zone, UTC); nothing else is converted.
+    if declared.typeName() == "long" and stored.typeName() in ("integer", "short", "byte"):
+        return True
+    return declared.typeName() == "timestamp_ntz" and stored.typeName() == "timestamp"
 
 
 def check_schema(stored: StructType, declared: StructType, table: str) -> None:
@@ -45,9 +48,15 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
     Validation reads only the file footers, not the data.
     """
-    if validate:
-        check_schema(spark.read.format(fmt).load(path).schema, schema, table or path)
-    return spark.read.format(fmt).schema(schema).load(path)
+    if not validate:
+        return spark.read.format(fmt).schema(schema).load(path)
+    stored = spark.read.format(fmt).load(path).schema
+    check_schema(stored, schema, table or path)
+    by_name = {f.name: f.dataType for f in stored.fields}
+    # Read each declared column with its stored type, then cast to the declared one.
+    read_as = StructType([StructField(f.name, by_name[f.name], f.nullable) for f in schema.fields])
+    df = spark.read.format(fmt).schema(read_as).load(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Catalog:

@@ -95,3 +95,25 @@ def test_command_line_runs_a_job(spark, scratch):
     assert "run_id" in main(["sync", "--base", base, "--target", target, "--sources", "genre"])
     out = main(["export", "bulk-rejects", "--base", base, "--out", os.path.join(scratch, "x")])
     assert set(out["written"]) == {"rejects", "quarantine"}
+
+
+def test_landing_accepts_zoned_timestamps(spark, scratch):
+    from pyspark.sql import functions as F
+    from docweave.plans import landing
+    from docweave.sources.catalog import read_declared
+    from docweave.schemas import FILMWORK
+    base = data_dir("sf0.001")
+    zoned = os.path.join(scratch, "zoned")
+    os.makedirs(zoned)
+    for name in ("person", "genre", "career", "persons_filmworks", "genres_filmworks"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(zoned, f"{name}.parquet"))
+    films = spark.read.parquet(os.path.join(base, "filmwork.parquet"))
+    films.withColumn("updated_at", F.col("updated_at").cast("timestamp")) \
+        .write.parquet(os.path.join(zoned, "filmwork.parquet"))
+    counts = {r["table"]: r["rows"] for r in landing.land_sources(spark, zoned).collect()}
+    assert counts["filmwork"] == 200
+    landed = read_declared(spark, os.path.join(zoned, "filmwork.parquet"), FILMWORK,
+                           validate=True)
+    assert landed.schema == FILMWORK or [f.dataType for f in landed.schema] == \
+        [f.dataType for f in FILMWORK]
+    assert landed.exceptAll(films).count() == 0
