@@ -109,6 +109,7 @@ def _index_docs(spark, bodies):
     return spark.createDataFrame([(i, dt.datetime(2026, 1, 1), b) for i, b in bodies], INDEX_DOCS)
 
 
+# A made-up document used by the drift, validation and upsert tests.
 FRESH = {"id": "x", "title": "T", "description": None, "rating": 7.0, "genres": ["drama"],
          "actors_names": None, "writers_names": None, "directors_names": None,
          "actors": [{"id": "p", "full_name": "ann"}], "writers": None, "directors": None}
@@ -156,6 +157,7 @@ def test_strict_validate_rules(spark):
 
 def test_snapshot_and_upsert(spark):
     import datetime as dt
+    # Made-up stored versions: ties on time, NULL times and NULL bodies.
     rows = [("a", dt.datetime(2026, 1, 1), "old"), ("a", dt.datetime(2026, 1, 2), "new"),
             ("a", None, "zzz"), ("b", dt.datetime(2026, 1, 2), "x"),
             ("b", dt.datetime(2026, 1, 2), "y"), ("c", None, None), ("c", None, "k")]

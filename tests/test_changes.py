@@ -44,7 +44,8 @@ def test_late_changes_across_chunks(spark):
 
 
 def test_ordered_sequence_with_ties(spark):
-    # Many rows share one stamp; numbering must still follow (updated_at, id) exactly.
+    # Made-up changes where many rows share one stamp; numbering must still follow
+    # (updated_at, id) exactly.
     stamp = dt.datetime(2026, 1, 1)
     rows = [("a", f"{i:05d}", stamp if i % 3 else stamp + dt.timedelta(seconds=i % 7))
             for i in range(3000)] + [("b", f"{i:05d}", stamp) for i in range(50)]
