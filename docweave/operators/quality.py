@@ -206,18 +206,18 @@ def document_quality_report(docs: DataFrame, filmwork: DataFrame, person: DataFr
           .join(small_dimension(_exists(genre, "genre_id", "g_ok")), "genre_id", "left")
           .agg(F.sum(F.when(F.col("f_ok").isNull() | F.col("g_ok").isNull(), F.col("n")))
                .alias("dangling_genre_links")))
-    return _as_checks(d, ["films", "no_genre"]).unionByName(
-        _as_checks(f, ["rating_zero"])).unionByName(
-        _as_checks(d, ["rating_null", "no_actors", "no_writers", "no_directors",
+    return _check_rows(d, ["films", "no_genre"]).unionByName(
+        _check_rows(f, ["rating_zero"])).unionByName(
+        _check_rows(d, ["rating_null", "no_actors", "no_writers", "no_directors",
                        "nameless_people", "repeated_genre"])).unionByName(
-        _as_checks(f, ["untracked_films"])).unionByName(
-        _as_checks(p, ["untracked_people"])).unionByName(
-        _as_checks(g, ["untracked_genres"])).unionByName(
-        _as_checks(pf, ["dangling_credits"])).unionByName(
-        _as_checks(gf, ["dangling_genre_links"]))
+        _check_rows(f, ["untracked_films"])).unionByName(
+        _check_rows(p, ["untracked_people"])).unionByName(
+        _check_rows(g, ["untracked_genres"])).unionByName(
+        _check_rows(pf, ["dangling_credits"])).unionByName(
+        _check_rows(gf, ["dangling_genre_links"]))
 
 
-def _as_checks(one_row: DataFrame, names: list[str]) -> DataFrame:
+def _check_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     """Turn columns of a one-row aggregate into ``(check, count)`` rows."""
     return one_row.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"),

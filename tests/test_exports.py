@@ -52,7 +52,7 @@ def test_resend_upserts_without_moving_offsets(spark, scratch):
     assert t.current().count() == documents.backfill_documents(spark, base).count()
 
 
-def test_land_sources_checks_stored_schemas(spark, scratch):
+def test_land_sources_validates_stored_schemas(spark, scratch):
     import pytest
     from docweave.plans import landing
     from docweave.sources.catalog import SchemaMismatch
