@@ -190,3 +190,21 @@ def strict_validate(index_docs: DataFrame) -> DataFrame:
               .when(~all_ok, "bad_type"))
     return d.select("doc_id", "indexed_at", reason.isNull().alias("valid"),
                     reason.alias("reason"))
+
+
+def index_lag(index_docs: DataFrame, filmwork: DataFrame) -> DataFrame:
+    """Stored documents indexed before their film's last change, and by how much.
+
+    ``(doc_id, indexed_at, updated_at, lag_us)`` over the current stored version of
+    each id that is an existing film with a known change time. A NULL ``indexed_at``
+    counts as never indexed and is reported with a NULL lag.
+    """
+    snap = index_snapshot(index_docs)
+    films = filmwork.where(F.col("updated_at").isNotNull()).select(
+        F.col("id").alias("doc_id"), "updated_at")
+    joined = snap.join(films, "doc_id")
+    return (joined.where(F.col("indexed_at").isNull()
+                         | (F.col("indexed_at") < F.col("updated_at")))
+            .select("doc_id", "indexed_at", "updated_at",
+                    F.expr("timestampdiff(MICROSECOND, indexed_at, updated_at)")
+                    .cast(LongType()).alias("lag_us")))

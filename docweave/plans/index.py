@@ -44,3 +44,9 @@ def repair_actions(spark: SparkSession, base: str, index_name: str = "movies") -
 def strict_validate(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents checked against the strict document mapping."""
     return index.strict_validate(Catalog(spark, base).table("index_docs"))
+
+
+def index_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Stored documents older than their film's last change."""
+    c = Catalog(spark, base)
+    return index.index_lag(c.table("index_docs"), c.table("filmwork"))
