@@ -195,9 +195,10 @@ class Changes:
                                      F.count_if(F.col("exists").isNotNull()).alias("written"))
                          .select(F.lit(s).alias("source"), "reached", "written"))
         counts = _union(parts)
-        offs = _union([self.catalog.spark.range(1).select(F.lit(s).alias("source"),
-                                                          ts_literal(o).alias("offset"))
-                       for s, o in self.offsets.items() if s in self.sources])
+        offs = self.catalog.spark.createDataFrame(
+            [(s, self.offsets[s].isoformat(sep=" ")) for s in self.sources],
+            "source string, offset string").select(
+            "source", F.col("offset").cast("timestamp_ntz").alias("offset"))
         return (offs.join(hw, "source").join(counts, "source").join(wm, "source")
                 .select("source", "offset", F.col("changes").alias("changed"), "reached",
                         "written", F.col("watermark").alias("new_watermark")))
