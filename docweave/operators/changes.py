@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -279,9 +280,13 @@ def late_rows(table: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
     maximum over the (small) chunk table, and inside a chunk a window adds the
     rows before. NULL stamps are never late and set no maximum.
     """
-    rows = table.select("id", "updated_at",
-                        F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
+    try:
+        rows = table.select("id", "updated_at",
+                            F.col("_metadata.file_path").alias("_file"),
+                            F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException as err:
+        raise ValueError("arrival order needs a Parquet file source with its file row "
+                         "index; this table comes from another reader") from err
     rows = rows.withColumn("_chunk", F.floor(F.col("_row") / chunk_rows))
     chunk_max = rows.groupBy("_file", "_chunk").agg(F.max("updated_at").alias("_cmax"))
     prior = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -89,3 +89,11 @@ def test_ordered_sequence_with_sampled_bounds(spark):
     want = F.row_number().over(Window.partitionBy("source").orderBy("updated_at", "id"))
     assert seq.withColumn("want", want).where(F.col("seq") != F.col("want")).count() == 0
     assert seq.count() == 400_000
+
+
+def test_late_changes_need_a_file_source(spark):
+    import pytest
+    from docweave.operators.changes import late_rows
+    df = spark.createDataFrame([("a", dt.datetime(2026, 1, 1))], "id string, updated_at timestamp_ntz")
+    with pytest.raises(ValueError):
+        late_rows(df)
