@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--max-files-per-trigger", type=int, default=None)
     e = sub.add_parser("export")
     e.add_argument("what", choices=EXPORTS)
-    e.add_argument("--base", required=True)
+    e.add_argument("--base", required=True, help="folder holding <table>.parquet")
     e.add_argument("--out", required=True, help="new folder for the written tables or files")
     return p
 
