@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import decontamination, line_dedup, packing, simhash, token_files, toxicity
+from docweave.llm import (
+    decontamination,
+    licenses,
+    line_dedup,
+    nearest,
+    packing,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from docweave.llm.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -80,3 +91,41 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, base: str) -> DataFrame:
     """All documents without later copies of passages that stand elsewhere."""
     return line_dedup.drop_repeated_lines(_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_neighbours(_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+#: Host, path and verdict of the rules for crawled pages.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each crawled page's url is blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, base, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets in each document; a document is a repository, and its source the owner."""
+    found = secret_scan.scan_secrets(_table(spark, base, "documents"), owner="source", repository="doc_id")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.NAMED),
+        F.sha2(listed(of(*secret_scan.NAMED)).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["example"])).cast("long").alias("n_examples"))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's licence; documents lie in a folder per source and language."""
+    return licenses.find_licenses(_table(spark, base, "documents"), licenses.templates(spark),
+                                  path=F.concat_ws("/", "source", "lang", "doc_id"))
