@@ -76,8 +76,7 @@ def _held_out(key: str) -> Column:
 
 def toxicity_model(spark: SparkSession, base: str) -> toxicity.ToxicityModel:
     labels = _table(spark, base, "labels").where(~_held_out("doc_id")).select("doc_id", "toxic")
-    docs = _table(spark, base, "documents").select("doc_id", "text")
-    return toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.train(_table(spark, base, "documents"), labels)
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -82,12 +82,17 @@ class WordModel:
     bias: float
     decay: float
     known: dict[str, float] = field(default_factory=dict)
-    remembered: int = 500_000
+    remembered: int = 300_000
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def margins(self, words: list[str]) -> np.ndarray:
+    def margins(self, words: list[str], at_once: int = 5000) -> np.ndarray:
+        """How far each word is on the toxic side; computed ``at_once`` at a time."""
+        return np.concatenate([np.empty(0), *(self._margins(words[i:i + at_once])
+                                              for i in range(0, len(words), at_once))])
+
+    def _margins(self, words: list[str]) -> np.ndarray:
         row, code, weight = subsequences(words, self.decay)
         size = np.sqrt(np.bincount(row, weight**2, len(words)))
         found = np.bincount(row, weight * self.weights[code], len(words))
@@ -174,32 +179,39 @@ class ToxicityModel:
 
     words: WordModel
     combine: np.ndarray
-    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+    name: str
 
     def scores(self, texts: list[str]) -> np.ndarray:
         found = self.words.features(texts) @ self.combine[:-1] + self.combine[-1]
         return 1 / (1 + np.exp(-found))
 
 
-# Models of this Python worker, so that words scored in one task are known in the next.
-_MODELS: dict[str, ToxicityModel] = {}
+# The latest model of this Python worker, so that words scored in one task are known in the next.
+_WORDS: dict[str, WordModel] = {}
+
+
+def _in_worker(name: str, words: WordModel) -> WordModel:
+    if name not in _WORDS:
+        _WORDS.clear()
+        _WORDS[name] = words
+    return _WORDS[name]
 
 
-def train(labelled: DataFrame, *, max_texts: int = 6000, max_words: int = 16_000, landmarks: int = 400,
-          decay: float = 0.3, penalty: float = 0.1, toxic_weight: float = 3.0, key: str = "doc_id",
-          text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit the model on labelled texts (``label`` 1 for toxic, 0 for clean; others are ignored).
+def train(docs: DataFrame, labels: DataFrame, *, max_texts: int = 6000, max_words: int = 16_000,
+          landmarks: int = 400, decay: float = 0.3, penalty: float = 0.1, toxic_weight: float = 3.0,
+          key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Fit the model on the documents that ``labels`` marks (1 toxic, 0 clean; others are ignored).
 
-    At most ``max_texts`` texts are used, picked by a hash of their key, and at most
-    ``max_words`` of the words that at least two of them hold: a quarter most typical of
+    At most ``max_texts`` labels are used, picked by a hash of their key, and at most
+    ``max_words`` of the words that at least two of their texts hold: a quarter most typical of
     toxic texts, the rest picked by hash. Needs texts of both labels.
     """
-    ship_library(labelled.sparkSession)
-    picked = (labelled.where(F.col(label).isin(0, 1)).where(F.col(text).isNotNull())
-              .select(F.col(key).alias("key"), F.col(text).alias("text"),
-                      F.col(label).cast("int").alias("label")))
-    sample = stored(picked.orderBy(F.xxhash64("key"), "text").limit(max_texts), "labelled-sample")
-    sample = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "key")
+    ship_library(docs.sparkSession)
+    picked = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("key"), "label").limit(max_texts))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = stored(texts.join(F.broadcast(picked), "key").limit(max_texts), "labelled-sample")
+    sample = sample.repartition(4 * sample.sparkSession.sparkContext.defaultParallelism, "key")
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,12 +239,15 @@ def train(labelled: DataFrame, *, max_texts: int = 6000, max_words: int = 16_000
                       penalty=penalty)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _in_worker(name, words)
         for batch in batches:
-            found = words.features(batch.column(1).to_pylist())
+            found = own.features(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_pydict({"x": found.tolist(), "y": batch.column(2).cast(pa.int64())})
 
+    name = uuid.uuid4().hex
+
     rows = sample.mapInArrow(features, "x array<double>, y long").toPandas()
-    return ToxicityModel(words, fit_logistic(np.stack(rows.x), rows.y.to_numpy()))
+    return ToxicityModel(words, fit_logistic(np.stack(rows.x), rows.y.to_numpy()), name)
 
 
 def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text", column: str = "score") -> DataFrame:
@@ -246,7 +261,7 @@ def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text", column:
     at = names.index(text)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _MODELS.setdefault(model.name, model)
+        own = ToxicityModel(_in_worker(model.name, model.words), model.combine, model.name)
         for batch in batches:
             found = [own.scores([t or "" for t in batch.column(at).slice(i, 500).to_pylist()])
                      for i in range(0, batch.num_rows, 500)]
