@@ -23,7 +23,7 @@ class TextEncoder:
     distinct words are kept for later batches. Null texts count as empty.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -40,7 +40,7 @@ class TextEncoder:
             for token, i in spec["model"]["vocab"].items():
                 self._ends[i] = token.endswith(suffix)
 
-    def encode(self, texts: pa.Array, chars: int = 4_000_000) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array, chars: int = 2_000_000) -> Iterator[np.ndarray]:
         """Yield the ids of each text in turn; about ``chars`` bytes are encoded at a time."""
         texts = pc.fill_null(texts, "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -51,6 +51,7 @@ class TextEncoder:
             part = texts.slice(start, stop - start)
             yield from self._words(part) if self._by_word else self._whole(part.to_pylist())
             start = stop
+        pa.default_memory_pool().release_unused()
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32)

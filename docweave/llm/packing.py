@@ -31,18 +31,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, window: int = 4096, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            rows: list[list] = [[], [], [], [], []]
-            for i, x in enumerate(encode.encode(batch.column(1))):
-                ids = x.tobytes() + end
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    part = ids[4 * start:4 * (start + window)]
-                    for column, value in zip(rows, (i, start, len(part) // 4, total, part), strict=True):
-                        column.append(value)
-            keys = batch.column(0).take(pa.array(rows[0], pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [keys, *(pa.array(c, pa.int64()) for c in rows[1:4]), pa.array(rows[4], pa.binary())],
-                names=[key, "start", "length", "doc_tokens", "ids"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                rows: list[list] = [[], [], [], [], []]
+                for i, x in enumerate(encode.encode(part.column(1))):
+                    ids = x.tobytes() + end
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        piece = ids[4 * start:4 * (start + window)]
+                        for column, value in zip(rows, (i, start, len(piece) // 4, total, piece), strict=True):
+                            column.append(value)
+                keys = part.column(0).take(pa.array(rows[0], pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [keys, *(pa.array(c, pa.int64()) for c in rows[1:4]), pa.array(rows[4], pa.binary())],
+                    names=[key, "start", "length", "doc_tokens", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
