@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# Stands after a text in an array; the parser alone would ignore what follows a value.
+_END = "end of the parsed text"
+
+
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The VARIANT of a JSON text; NULL if it is not JSON or more follows the value."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # The one-element array names the parsed value, so that it is parsed once.
+    return F.transform(F.array(both), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _END, F.variant_get(v, "$[0]", "variant")))[0]
 
 
 def type_name(v: Column) -> Column:

@@ -144,10 +144,10 @@ def _cvc(w: str) -> bool:
 # Step 2 and 3 rewrites, in the order the algorithm tries them; the first suffix that
 # matches decides, and it is replaced only when the remaining stem has measure > 0.
 _STEP2 = (("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
-          ("izer", "ize"), ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"),
+          ("izer", "ize"), ("abli", "able"), ("alli", "al"), ("entli", "ent"), ("eli", "e"),
           ("ousli", "ous"), ("ization", "ize"), ("ation", "ate"), ("ator", "ate"),
           ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"), ("ousness", "ous"),
-          ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"), ("logi", "log"))
+          ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"))
 _STEP3 = (("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"),
           ("ful", ""), ("ness", ""))
 # Step 4 suffixes removed when the remaining stem has measure > 1.

@@ -12,7 +12,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -29,8 +29,12 @@ def document_json_rows(docs: DataFrame) -> DataFrame:
 
 def bulk_payloads(docs: DataFrame, index_name: str = "movies") -> DataFrame:
     """``(id, payload)``: the index action line, a newline, and the document JSON."""
-    return docs.select("id", F.concat_ws("\n", bulk_action(index_name, "id"),
-                                         document_json()).alias("payload"))
+    return docs.select("id", index_payload(index_name, document_json()).alias("payload"))
+
+
+def index_payload(index_name: str, json_text: Column) -> Column:
+    """The index action line, a newline, and the document's JSON text."""
+    return F.concat_ws("\n", bulk_action(index_name, "id"), json_text)
 
 
 def delete_payload(index_name: str, id_col: str = "id"):
@@ -50,14 +54,16 @@ def bulk_bodies(payloads: DataFrame, chunk_size: int = 100, buckets: int | None
     n = buckets or int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("id"), F.lit(n))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("id"))
+    chunk = F.floor((F.col("_rank") - 1) / F.lit(chunk_size)).alias("_chunk")
     keyed = (payloads.withColumn("_bucket", bucket).withColumn("_rank", rank)
-             .select((F.shiftleft(F.col("_bucket"), 33)
-                      + F.floor((F.col("_rank") - 1) / F.lit(chunk_size)))
-                     .cast(LongType()).alias("body_no"), "payload"))
-    return (keyed.groupBy("body_no")
+             .select("_bucket", chunk, "payload"))
+    # Grouped by bucket and chunk, the rows stay where the numbering put them.
+    return (keyed.groupBy("_bucket", "_chunk")
             .agg(F.count(F.lit(1)).cast("int").alias("n_docs"),
                  F.concat(F.concat_ws("\n", F.collect_list("payload")), F.lit("\n"))
-                 .alias("body")))
+                 .alias("body"))
+            .select((F.shiftleft(F.col("_bucket"), 33) + F.col("_chunk"))
+                    .cast(LongType()).alias("body_no"), "n_docs", "body"))
 
 
 def write_payload_text(payloads: DataFrame, path: str) -> None:

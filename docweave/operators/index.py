@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from docweave.functions import jsonv
-from docweave.operators.bulk import bulk_payloads, delete_payload, document_json_rows
+from docweave.operators.bulk import delete_payload, document_json_rows, index_payload
 from docweave.operators.partitioning import spread
 from docweave.schemas import DOCUMENT_FIELDS
 
@@ -97,16 +97,16 @@ def field_drift(drift: DataFrame) -> DataFrame:
             .select("id", F.explode("diff_fields").alias("field")))
 
 
-def repair_actions(drift: DataFrame, docs: DataFrame, index_name: str = "movies") -> DataFrame:
-    """Bulk actions restoring the index: index missing and stale films, delete orphans."""
-    todo = drift.where(F.col("status").isin("missing", "stale", "orphan")).select("id", "status")
-    payloads = bulk_payloads(docs, index_name)
-    index = (todo.where(F.col("status") != "orphan").join(payloads, "id")
-             .select("id", F.lit("index").alias("action"), "payload"))
-    delete = (todo.where(F.col("status") == "orphan")
-              .select("id", F.lit("delete").alias("action"),
-                      delete_payload(index_name).alias("payload")))
-    return index.unionByName(delete)
+def repair_actions(drift: DataFrame, index_name: str = "movies") -> DataFrame:
+    """Bulk actions restoring the index: index missing and stale films, delete orphans.
+
+    The documents are those the drift was found with, so they are built once.
+    """
+    orphan = F.col("status") == "orphan"
+    return (drift.where(F.col("status").isin("missing", "stale", "orphan"))
+            .select("id", F.when(orphan, "delete").otherwise("index").alias("action"),
+                    F.when(orphan, delete_payload(index_name))
+                    .otherwise(index_payload(index_name, F.col("json"))).alias("payload")))
 
 
 def index_upsert(snapshot: DataFrame, rebuilt_docs: DataFrame) -> DataFrame:

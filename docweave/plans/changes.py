@@ -14,7 +14,7 @@ from docweave.sources import Catalog, next_run_id, offsets_map, resume_offsets a
 def changes_for(spark: SparkSession, base: str, sources=("filmwork", "person", "genre"),
                 watermarks: dict[str, dt.datetime] | None = None) -> Changes:
     """The pending change set of a catalogue: saved offsets unless ``watermarks`` override them."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     offsets = offsets_map(c.table("sync_state"))
     offsets.update(watermarks or {})
     return Changes(c, offsets, sources)
@@ -22,7 +22,7 @@ def changes_for(spark: SparkSession, base: str, sources=("filmwork", "person", "
 
 def resume_offsets(spark: SparkSession, base: str) -> DataFrame:
     """The offset each polled source resumes from."""
-    return _resume(Catalog(spark, base).table("sync_state"))
+    return _resume(Catalog.of(spark, base).table("sync_state"))
 
 
 def changed_films(spark: SparkSession, base: str, watermark: dt.datetime | None = None
@@ -105,7 +105,7 @@ def change_fan_out(spark: SparkSession, base: str) -> DataFrame:
 
 def late_changes(spark: SparkSession, base: str) -> DataFrame:
     """Rows stamped earlier than rows that arrived before them, per polled table."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     parts = [late_rows(c.table(s)).select(F.lit(s).alias("source"), "id", "updated_at", "lag_us")
              for s in ("filmwork", "person")]
     return parts[0].unionByName(parts[1])

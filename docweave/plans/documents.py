@@ -11,17 +11,17 @@ from docweave.sources import Catalog
 
 def backfill_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every film as one nested search document (a full rebuild)."""
-    return documents.documents_from(Catalog(spark, base))
+    return documents.documents_from(Catalog.of(spark, base))
 
 
 def legacy_backfill_documents(spark: SparkSession, base: str) -> DataFrame:
     """Full rebuild with writers' and directors' name lists filled from the actors."""
-    return documents.documents_from(Catalog(spark, base), legacy_names=True)
+    return documents.documents_from(Catalog.of(spark, base), legacy_names=True)
 
 
 def genre_sets(spark: SparkSession, base: str) -> DataFrame:
     """Per film, the distinct genre names as stored (before lower-casing); NULL when none."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     sets = documents.genre_sets(c.table("genres_filmworks"), c.table("genre"))
     return (c.table("filmwork").select("id")
             .join(sets.withColumnRenamed("filmwork_id", "id"), "id", "left")
@@ -30,7 +30,7 @@ def genre_sets(spark: SparkSession, base: str) -> DataFrame:
 
 def film_roles(spark: SparkSession, base: str) -> DataFrame:
     """Distinct people per film and career name, for every role."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     return documents.film_roles(c.table("persons_filmworks"), c.table("person"),
                                 c.table("career"), c.table("filmwork"))
 

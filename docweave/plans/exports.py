@@ -24,7 +24,7 @@ def run_bulk_payloads(spark: SparkSession, base: str, out_dir: str,
                       index_name: str = "movies") -> str:
     """Write every document's bulk payload as newline-delimited text files."""
     path = _out(out_dir, "bulk_payloads")
-    payloads = bulk.bulk_payloads(documents.documents_from(Catalog(spark, base)), index_name)
+    payloads = bulk.bulk_payloads(documents.documents_from(Catalog.of(spark, base)), index_name)
     bulk.write_payload_text(payloads, path)
     return path
 
@@ -32,10 +32,9 @@ def run_bulk_payloads(spark: SparkSession, base: str, out_dir: str,
 def run_repair_actions(spark: SparkSession, base: str, out_dir: str,
                        index_name: str = "movies") -> str:
     """Write the actions that repair the stored index as newline-delimited text files."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     docs = documents.documents_from(c)
-    actions = index.repair_actions(index.index_drift(c.table("index_docs"), docs), docs,
-                                   index_name)
+    actions = index.repair_actions(index.index_drift(c.table("index_docs"), docs), index_name)
     path = _out(out_dir, "repair_actions")
     bulk.write_payload_text(actions, path)
     return path
@@ -47,7 +46,7 @@ def run_index_drift(spark: SparkSession, base: str, out_dir: str) -> dict[str, s
     The drift is checkpointed once so both tables come from the same comparison.
     """
     work_dir(spark)
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     drift = (index.index_drift(c.table("index_docs"), documents.documents_from(c))
              .select("id", "status").checkpoint(eager=True))
     paths = {"resend": _out(out_dir, "resend_ids"), "delete": _out(out_dir, "delete_ids")}
@@ -58,7 +57,7 @@ def run_index_drift(spark: SparkSession, base: str, out_dir: str) -> dict[str, s
 
 def run_bulk_rejects(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Write failed reply items to a rejects table and unreadable replies to a quarantine."""
-    replies = Catalog(spark, base).table("bulk_replies")
+    replies = Catalog.of(spark, base).table("bulk_replies")
     paths = {"rejects": _out(out_dir, "bulk_rejects"),
              "quarantine": _out(out_dir, "bulk_quarantine")}
     bulk.bulk_rejects(replies).write.parquet(paths["rejects"])
@@ -69,7 +68,7 @@ def run_bulk_rejects(spark: SparkSession, base: str, out_dir: str) -> dict[str,
 def run_strict_validate(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Write stored documents that pass the strict mapping and those that fail, apart."""
     work_dir(spark)
-    docs = Catalog(spark, base).table("index_docs")
+    docs = Catalog.of(spark, base).table("index_docs")
     # Validate once (checkpointed), then split the verdicts into the two tables.
     verdicts = index.strict_validate(docs).checkpoint(eager=True)
     paths = {"valid": _out(out_dir, "valid_documents"),
@@ -82,7 +81,7 @@ def run_strict_validate(spark: SparkSession, base: str, out_dir: str) -> dict[st
 def run_index_snapshot(spark: SparkSession, base: str, out_dir: str) -> str:
     """Write the compacted stored index (one version per id) as a new table."""
     path = _out(out_dir, "index_snapshot")
-    index.index_snapshot(Catalog(spark, base).table("index_docs")).write.parquet(path)
+    index.index_snapshot(Catalog.of(spark, base).table("index_docs")).write.parquet(path)
     return path
 
 

@@ -10,17 +10,17 @@ from docweave.sources import Catalog
 
 def index_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The current stored version of every indexed id."""
-    return index.index_snapshot(Catalog(spark, base).table("index_docs"))
+    return index.index_snapshot(Catalog.of(spark, base).table("index_docs"))
 
 
 def orphan_documents(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents whose film no longer exists: the delete list."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     return index.orphan_documents(c.table("index_docs"), c.table("filmwork"))
 
 
 def _drift(spark: SparkSession, base: str):
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     docs = documents.documents_from(c)
     return index.index_drift(c.table("index_docs"), docs), docs
 
@@ -37,16 +37,15 @@ def index_field_drift(spark: SparkSession, base: str) -> DataFrame:
 
 def repair_actions(spark: SparkSession, base: str, index_name: str = "movies") -> DataFrame:
     """Bulk actions that bring the stored index in line with a full rebuild."""
-    drift, docs = _drift(spark, base)
-    return index.repair_actions(drift, docs, index_name)
+    return index.repair_actions(_drift(spark, base)[0], index_name)
 
 
 def strict_validate(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents checked against the strict document mapping."""
-    return index.strict_validate(Catalog(spark, base).table("index_docs"))
+    return index.strict_validate(Catalog.of(spark, base).table("index_docs"))
 
 
 def index_lag(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents older than their film's last change."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     return index.index_lag(c.table("index_docs"), c.table("filmwork"))

@@ -24,7 +24,7 @@ from docweave.sources.state import ts_literal
 
 
 def _changes(spark: SparkSession, base: str, sources) -> Changes:
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     return Changes(c, offsets_map(c.table("sync_state")), sources)
 
 
@@ -62,7 +62,7 @@ def sync_genres(spark: SparkSession, base: str) -> DataFrame:
 
 def index_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The exported index with an incremental run's documents upserted by id."""
-    c = Catalog(spark, base)
+    c = Catalog.of(spark, base)
     snapshot = index.index_snapshot(c.table("index_docs"))
     return index.index_upsert(snapshot, sync_documents(_changes(spark, base, SOURCES)))
 
@@ -90,7 +90,7 @@ class RunReport:
 
 def open_target(spark: SparkSession, base: str, target_root: str) -> DocumentTarget:
     """The target at ``target_root``, seeded with the catalogue's saved sync state."""
-    return DocumentTarget(spark, target_root, seed_state=Catalog(spark, base).table("sync_state"))
+    return DocumentTarget(spark, target_root, seed_state=Catalog.of(spark, base).table("sync_state"))
 
 
 def write_run(target: DocumentTarget, run_id: int, docs: DataFrame, kind: str = "delta"
@@ -115,7 +115,7 @@ def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
     target = target or open_target(spark, base, target_root)
     state = target.state()
     run_id = next_run_id(state)
-    changes = Changes(Catalog(spark, base), offsets_map(state), sources).materialize()
+    changes = Changes(Catalog.of(spark, base), offsets_map(state), sources).materialize()
     version, attempt = write_run(target, run_id, sync_documents(changes))
     target.append_state(changes.next_watermarks(run_id))
     if compact_every and target.versions_since_snapshot() >= compact_every:
@@ -133,7 +133,7 @@ def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
     work_dir(spark)
     target = open_target(spark, base, target_root)
     run_id = next_run_id(target.state())
-    catalog = Catalog(spark, base)
+    catalog = Catalog.of(spark, base)
     marks = [catalog.table(s).agg(F.max("updated_at").alias("m"))
              .select(F.lit(run_id).cast(LongType()).alias("run_id"), F.lit(s).alias("source"),
                      F.coalesce("m", ts_literal(DEFAULT_WATERMARK)).alias("watermark"))
@@ -162,7 +162,7 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
     """
     work_dir(spark)
     target = open_target(spark, base, target_root)
-    catalog = Catalog(spark, base)
+    catalog = Catalog.of(spark, base)
     changes = Changes(catalog, offsets_map(target.state()), sources)
     batches = changes.batches(batch_size).checkpoint(eager=True)
     counts = {r["source"]: r["n"] for r in
@@ -214,7 +214,7 @@ def run_sync_to_index(spark: SparkSession, base: str, target_root: str, transpor
     target = open_target(spark, base, target_root)
     state = target.state()
     run_id = next_run_id(state)
-    changes = Changes(Catalog(spark, base), offsets_map(state), sources).materialize()
+    changes = Changes(Catalog.of(spark, base), offsets_map(state), sources).materialize()
     bodies = bulk.bulk_bodies(bulk.bulk_payloads(sync_documents(changes), index_name),
                               chunk_size)
     version = target.next_version(run_id)

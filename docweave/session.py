@@ -41,7 +41,8 @@ def work_dir(spark: SparkSession) -> str:
     A cluster names it in ``spark.checkpoint.dir``; it is read from the session and is
     also where ``DataFrame.checkpoint()`` writes. Only when neither that setting nor a
     checkpoint folder is set (a local run) is a temporary folder made, once per
-    application, and registered as the checkpoint folder.
+    application, and registered as the checkpoint folder; on a cluster its executors
+    could not share one, so there an error is raised.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -53,6 +54,8 @@ def work_dir(spark: SparkSession) -> str:
     if not folder:
         folder = sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = _LOCAL_WORK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="docweave-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)

@@ -78,6 +78,11 @@ class Catalog:
         self.validate = validate
         self.readers = dict(readers or {})
 
+    @classmethod
+    def of(cls, spark: SparkSession, base: str | Catalog) -> Catalog:
+        """``base`` itself if it is a catalog already, else the tables of that folder."""
+        return base if isinstance(base, cls) else cls(spark, base)
+
     def path(self, name: str) -> str:
         if name in self.paths:
             return self.paths[name]
@@ -106,14 +111,16 @@ def land_sources(catalog: Catalog, snapshot_dir: str | None = None,
     Each table is read with its declared schema after its stored schema is checked.
     With ``snapshot_dir`` every table is first written there as one consistent copy,
     and the counts are taken from that copy, so later change detection and watermarks
-    can be derived from the same landed rows.
+    can be derived from the same landed rows: ``snapshot_dir`` is a folder that every job
+    takes as its base.
     """
     spark = catalog.spark
     parts = []
     for name in tables:
-        df = read_declared(spark, catalog.path(name), TABLES[name], catalog.fmt, True, name)
+        df = (catalog.table(name) if name in catalog.readers
+              else read_declared(spark, catalog.path(name), TABLES[name], catalog.fmt, True, name))
         if snapshot_dir:
-            target = f"{snapshot_dir.rstrip('/')}/{name}"
+            target = f"{snapshot_dir.rstrip('/')}/{name}.parquet"
             df.write.mode("errorifexists").parquet(target)
             df = spark.read.schema(TABLES[name]).parquet(target)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
@@ -128,12 +135,22 @@ def land_sources(catalog: Catalog, snapshot_dir: str | None = None,
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType,
               partition_column: str | None = None, lower_bound=None, upper_bound=None,
               num_partitions: int = 8, fetch_size: int = 10_000,
-              properties: Mapping[str, str] | None = None) -> DataFrame:
+              properties: Mapping[str, str] | None = None,
+              predicates: list[str] | None = None) -> DataFrame:
     """Read a relational table over JDBC in parallel ranges, keeping the declared schema.
 
+    Ranges run over a numeric or date ``partition_column``, or else are given as
+    ``predicates``, one task each: see :func:`range_predicates` for text keys and
+    :func:`key_predicates` for looking up a small set of keys.
+
     Filters applied afterwards (for example the change watermark) are pushed into the
     database query by Spark's JDBC source.
     """
+    if predicates:
+        custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        df = spark.read.jdbc(url, table, predicates=predicates, properties={
+            **(properties or {}), "fetchsize": str(fetch_size), "customSchema": custom})
+        return df.select(*[F.col(f.name) for f in schema.fields])
     reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
               .option("fetchsize", str(fetch_size))
               .option("customSchema", ", ".join(
@@ -145,3 +162,31 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType,
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*[F.col(f.name) for f in schema.fields])
+
+
+def _quoted(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def range_predicates(column: str, bounds: list[str]) -> list[str]:
+    """Conditions that divide a table at ``bounds`` (ascending text keys), each row in one.
+
+    The first range has no lower bound and takes NULL keys; the last has no upper bound.
+    The database must compare the column in the same order as the bounds.
+    """
+    if not bounds:
+        return ["1 = 1"]
+    middle = [f"{column} >= {_quoted(a)} AND {column} < {_quoted(b)}"
+              for a, b in zip(bounds, bounds[1:], strict=False)]
+    return [f"{column} < {_quoted(bounds[0])} OR {column} IS NULL", *middle,
+            f"{column} >= {_quoted(bounds[-1])}"]
+
+
+def key_predicates(column: str, keys: list[str], per_query: int = 1000) -> list[str]:
+    """Conditions that look up distinct ``keys`` in the database, ``per_query`` at a time.
+
+    For small sets of changed keys, so that an incremental run doesn't read whole tables.
+    """
+    own = sorted(set(keys))
+    return [f"{column} IN ({', '.join(map(_quoted, own[i:i + per_query]))})"
+            for i in range(0, len(own), per_query)] or ["1 = 0"]

@@ -60,7 +60,7 @@ def test_land_sources_validates_stored_schemas(spark, scratch):
     counts = {r["table"]: r["rows"] for r in
               landing.land_sources(spark, base, os.path.join(scratch, "snap")).collect()}
     assert counts["filmwork"] == 200 and len(counts) == 6
-    assert spark.read.parquet(os.path.join(scratch, "snap", "person")).count() == counts["person"]
+    assert spark.read.parquet(os.path.join(scratch, "snap", "person.parquet")).count() == counts["person"]
     # A made-up copy where rating is stored as text must be refused.
     bad = os.path.join(scratch, "bad")
     for name in ("person", "genre", "career", "persons_filmworks", "genres_filmworks"):
