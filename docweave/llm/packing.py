@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,26 +66,10 @@ def pack_pieces(pieces: DataFrame, *, window: int = 4096, grain: int = 16, depth
     ship_library(pieces.sparkSession)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
     names = pieces.columns
-    at = names.index("length")
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number the pieces of each size within this partition."""
-        seen = np.zeros(window // grain + 2, np.int64)
-        part = TaskContext.get().partitionId()
-        for batch in batches:
-            size = -(-batch.column(at).to_numpy(zero_copy_only=False) // grain)
-            order = np.argsort(size, kind="stable")
-            first = np.searchsorted(size[order], size)
-            rank = np.empty(len(size), np.int64)
-            rank[order] = np.arange(len(size))
-            rank += seen[size] - first
-            seen += np.bincount(size, minlength=len(seen))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(size), part)), pa.array(size), pa.array(rank)],
-                names=[*names, "_part", "_size", "_rank"])
-
-    numbered = stored(pieces.mapInArrow(
-        number, ", ".join([*fields, "_part long", "_size long", "_rank long"])), "pieces")
+    # The partition is stored with each piece, so that numbers within it never change.
+    numbered = stored(pieces.select("*", F.spark_partition_id().cast("long").alias("_part"),
+                                    F.ceil(F.col("length") / grain).alias("_size")), "pieces")
+    within = Window.partitionBy("_part", "_size").orderBy(*names)
     counts = numbered.groupBy("_part", "_size").count()
     histogram = np.zeros(-(-window // grain) + 1, np.int64)
     for size, n in counts.groupBy("_size").agg(F.sum("count")).collect():
@@ -106,7 +89,7 @@ def pack_pieces(pieces: DataFrame, *, window: int = 4096, grain: int = 16, depth
     before = Window.partitionBy("_size").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_size",
                             F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    placed = (numbered.join(offsets, ["_part", "_size"])
+    placed = (numbered.withColumn("_rank", F.row_number().over(within) - 1).join(offsets, ["_part", "_size"])
               .select(*(F.col(f"`{c}`") for c in names), "_size",
                       (F.col("_before") + F.col("_rank")).alias("_rank"))
               .mapInArrow(place, ", ".join([*fields, "sequence_id long"])))
