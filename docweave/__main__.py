@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--compact-every", type=int, default=None)
         if name == "catch-up":
             s.add_argument("--batch-size", type=int, default=100)
-            s.add_argument("--batches-per-job", type=int, default=10)
+            s.add_argument("--batches-per-job", type=int, default=None)
         if name == "stream-sync":
             s.add_argument("--checkpoint", required=True)
             s.add_argument("--max-files-per-trigger", type=int, default=None)

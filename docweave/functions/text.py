@@ -360,3 +360,9 @@ def ru_en_terms(text: str | None) -> list[str | None]:
     The list index is the token position, so positions survive removals.
     """
     return [ru_en_term(t) for t in word_tokens(text)]
+
+
+@lru_cache(maxsize=50_000)
+def name_terms(name: str | None) -> list[str | None]:
+    """``ru_en_terms`` of a person's name, remembered because people recur across films."""
+    return ru_en_terms(name)

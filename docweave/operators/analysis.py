@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
 from docweave.functions.text import (
-    ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, ru_en_terms, word_tokens,
+    ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, name_terms, ru_en_terms, word_tokens,
 )
 from docweave.operators.partitioning import spread
 from docweave.session import ship_library
@@ -36,6 +36,12 @@ def ru_en_of(texts: pd.Series) -> pd.Series:
     return texts.map(ru_en_terms)
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def name_terms_of(names: pd.Series) -> pd.Series:
+    """``ru_en`` terms of each person's name; a worker analyses a recurring name once."""
+    return names.map(name_terms)
+
+
 def _text_rows(filmwork: DataFrame, fields=("title", "description")) -> DataFrame:
     """``(id, field, text)`` for the non-NULL, non-empty text fields of each film."""
     ship_library(filmwork.sparkSession)
@@ -74,16 +80,10 @@ def stem_terms(filmwork: DataFrame) -> DataFrame:
 
 @F.pandas_udf(ArrayType(StringType()))
 def terms_by_mode(texts: pd.Series, modes: pd.Series) -> pd.Series:
-    """Terms of each value by its field's treatment: ru_en, whole value, or plain tokens."""
-    out = []
-    for text, mode in zip(texts, modes):
-        if mode == "ru_en":
-            out.append(ru_en_terms(text))
-        elif mode == "tokens":
-            out.append(word_tokens(text))
-        else:
-            out.append([text])
-    return pd.Series(out)
+    """Terms of each value by its field's treatment: ru_en, name, or tokens; others give NULL."""
+    treatments = {"ru_en": ru_en_terms, "name": name_terms, "tokens": word_tokens}
+    return pd.Series([treatments[mode](text) if mode in treatments else None
+                      for text, mode in zip(texts, modes)], dtype=object)
 
 
 def _values(field: str, mode: str, col: Column, is_list: bool) -> Column:
@@ -102,21 +102,22 @@ def field_terms(docs: DataFrame) -> DataFrame:
     title, description and the name lists: ``ru_en`` terms; title.raw and genres:
     whole values at position 0; id: plain tokens. People objects are handled by
     :func:`nested_people`. All fields are unpacked in one pass over the documents
-    and analysed by one UDF call per value.
+    and analysed by one UDF call per value; the text of whole values stays in the JVM.
     """
     ship_library(docs.sparkSession)
     values = F.concat(
         _values("title", "ru_en", F.col("title"), False),
         _values("description", "ru_en", F.col("description"), False),
-        *[_values(f, "ru_en", F.col(f), True) for f in NAME_FIELDS],
+        *[_values(f, "name", F.col(f), True) for f in NAME_FIELDS],
         _values("title.raw", "raw", F.col("title"), False),
         _values("genres", "raw", F.col("genres"), True),
         _values("id", "tokens", F.col("id"), False))
     rows = (docs.select("id", F.explode(values).alias("v"))
             .where(F.col("v.text").isNotNull())
             .select("id", "v.field", "v.value_no", "v.mode", "v.text"))
+    analysed = terms_by_mode(F.when(F.col("mode") != "raw", F.col("text")), F.col("mode"))
     return (rows.select("id", "field", "value_no",
-                        F.posexplode(terms_by_mode("text", "mode")).alias("position", "term"))
+                        F.posexplode(F.coalesce(analysed, F.array("text"))).alias("position", "term"))
             .where(F.col("term").isNotNull())
             .select("id", "field", F.col("value_no").cast(IntegerType()),
                     F.col("position").cast(IntegerType()), "term"))
@@ -134,7 +135,7 @@ def nested_people(docs: DataFrame) -> DataFrame:
     people = docs.select("id", F.explode(F.concat(*[tagged(r) for r in
                                                    ("actors", "writers", "directors")]))
                          .alias("p")).select("id", "p.*")
-    terms = F.filter(ru_en_of(F.col("full_name")), lambda t: t.isNotNull())
+    terms = F.filter(name_terms_of(F.col("full_name")), lambda t: t.isNotNull())
     return people.select("id", "role", F.col("value_no").cast(IntegerType()), "person_id",
                          "full_name", F.when(F.col("full_name").isNotNull(), terms)
                          .alias("name_terms"))

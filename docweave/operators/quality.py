@@ -6,6 +6,8 @@ before any join, so repeated links and hot keys ship one row per distinct link.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -206,23 +208,16 @@ def document_quality_report(docs: DataFrame, filmwork: DataFrame, person: DataFr
           .join(small_dimension(_exists(genre, "genre_id", "g_ok")), "genre_id", "left")
           .agg(F.sum(F.when(F.col("f_ok").isNull() | F.col("g_ok").isNull(), F.col("n")))
                .alias("dangling_genre_links")))
-    return _check_rows(d, ["films", "no_genre"]).unionByName(
-        _check_rows(f, ["rating_zero"])).unionByName(
-        _check_rows(d, ["rating_null", "no_actors", "no_writers", "no_directors",
-                       "nameless_people", "repeated_genre"])).unionByName(
-        _check_rows(f, ["untracked_films"])).unionByName(
-        _check_rows(p, ["untracked_people"])).unionByName(
-        _check_rows(g, ["untracked_genres"])).unionByName(
-        _check_rows(pf, ["dangling_credits"])).unionByName(
-        _check_rows(gf, ["dangling_genre_links"]))
-
-
-def _check_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
-    """Turn columns of a one-row aggregate into ``(check, count)`` rows."""
+    # Each aggregate is unpacked once, so that its tables are not read again per check.
+    return reduce(DataFrame.unionByName, map(_check_rows, (d, f, p, g, pf, gf)))
+
+
+def _check_rows(one_row: DataFrame) -> DataFrame:
+    """Turn the columns of a one-row aggregate into ``(check, count)`` rows."""
     return one_row.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"),
                  F.coalesce(F.col(c), F.lit(0)).cast(LongType()).alias("count"))
-        for c in names])).alias("r")).select("r.*")
+        for c in one_row.columns])).alias("r")).select("r.*")
 
 
 # Bridge columns whose values can concentrate links: (bridge, key column).

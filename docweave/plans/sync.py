@@ -118,8 +118,7 @@ def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
     changes = Changes(Catalog.of(spark, base), offsets_map(state), sources).materialize()
     version, attempt = write_run(target, run_id, sync_documents(changes))
     target.append_state(changes.next_watermarks(run_id))
-    if compact_every and target.versions_since_snapshot() >= compact_every:
-        target.compact()
+    target.compact_if_due(compact_every)
     return RunReport(run_id, version, attempt, target)
 
 
@@ -146,19 +145,21 @@ def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
 
 
 def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_size: int = 100,
-                       sources=SOURCES, batches_per_job: int = 10) -> list[RunReport]:
+                       sources=SOURCES, batches_per_job: int | None = None,
+                       compact_every: int | None = 1000) -> list[RunReport]:
     """Catch up a long backlog in committed batches of at most ``batch_size`` changes.
 
     Changes are numbered once per source in ``(updated_at, id)`` order (a
     checkpointed copy). Every batch becomes its own document version and its own
-    offset row, the batch's last stamp. ``batches_per_job`` consecutive batches of a
-    source are built and written by one Spark job (one version folder per batch);
-    then their versions are committed and their offsets appended, in batch order.
+    offset row, the batch's last stamp. All batches of a source are built and written
+    by one Spark job (one version folder per batch), so the catalogue is read once per
+    source however long the backlog is; then their versions are committed and their
+    offsets appended. ``batches_per_job`` commits after that many batches instead, at
+    the price of one more read of the catalogue each time.
     A stopped job resumes from the last committed group: its written but uncommitted
     versions are never read, rows tied on the last stamp are sent again, which is
     harmless, and ties never stall a run because it walks the numbered batches
-    rather than re-reading the offset. With ``batches_per_job=1`` every batch is
-    committed on its own.
+    rather than re-reading the offset. ``compact_every`` is as in :func:`run_sync`.
     """
     work_dir(spark)
     target = open_target(spark, base, target_root)
@@ -170,8 +171,9 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
     reports = []
     for source in sources:
         total = counts.get(source) or 0
-        for first in range(1, total + 1, batches_per_job):
-            last = min(first + batches_per_job - 1, total)
+        step = batches_per_job or max(1, total)
+        for first in range(1, total + 1, step):
+            last = min(first + step - 1, total)
             group = batches.where((F.col("source") == source)
                                   & F.col("batch_no").between(first, last))
             one = Changes(catalog, changes.offsets, (source,),
@@ -194,6 +196,7 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
                              F.greatest("latest", ts_literal(changes.offsets[source]))
                              .alias("watermark")))
             target.append_state(marks)
+            target.compact_if_due(compact_every)
             reports += [RunReport(run0 + i, v0 + i, attempt, target) for i in range(n)]
     return reports
 
