@@ -198,7 +198,7 @@ def _in_worker(name: str, words: WordModel) -> WordModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, *, max_texts: int = 6000, max_words: int = 16_000,
-          landmarks: int = 400, decay: float = 0.3, penalty: float = 0.1, toxic_weight: float = 3.0,
+          landmarks: int = 400, decay: float = 0.5, penalty: float = 0.1, toxic_weight: float = 3.0,
           key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit the model on the documents that ``labels`` marks (1 toxic, 0 clean; others are ignored).
 
