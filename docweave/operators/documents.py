@@ -14,7 +14,7 @@ throughout the catalogue) adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.document import (
@@ -26,6 +26,12 @@ from docweave.schemas import DOCUMENT_FIELDS
 # Role names a document carries, matched exactly against career.name.
 DOCUMENT_ROLES = ("actor", "writer", "director")
 
+# The field of a person's document that lists the films of a role.
+PERSON_FILMS = {"actor": "acted_in", "writer": "wrote", "director": "directed"}
+
+# The longest value, in UTF-8 bytes, that the index can hold as one exact term.
+MAX_TERM_BYTES = 32_766
+
 
 def restrict(df: DataFrame, ids: DataFrame | None, key: str, id_col: str = "id") -> DataFrame:
     """Keep rows whose ``key`` is in ``ids`` (a semi-join, so ``ids`` is never duplicated)."""
@@ -49,23 +55,32 @@ def genre_sets(genres_filmworks: DataFrame, genre: DataFrame, film_ids: DataFram
             .agg(F.array_sort(F.collect_set("name")).alias("genres")))
 
 
-def credits(persons_filmworks: DataFrame, person: DataFrame, career: DataFrame,
-            roles: tuple[str, ...] | None = DOCUMENT_ROLES, film_ids: DataFrame | None = None
-            ) -> DataFrame:
-    """``(filmwork_id, role, person_id, full_name)`` for links whose career and person exist.
+def role_links(persons_filmworks: DataFrame, career: DataFrame,
+               roles: tuple[str, ...] | None = DOCUMENT_ROLES, film_ids: DataFrame | None = None
+               ) -> DataFrame:
+    """``(role_id, filmwork_id, person_id, role)`` for links whose career exists.
 
     With ``roles`` only careers named exactly one of them are kept; the filter runs on
-    the small career table before the join, so other credits never reach the shuffle.
+    the small career table before the join, so other links never reach a shuffle.
     """
     links = restrict(persons_filmworks.select("filmwork_id", "person_id", "role_id"),
                      film_ids, "filmwork_id")
     careers = career.where(F.col("name").isNotNull())
     if roles is not None:
         careers = careers.where(F.col("name").isin(*roles))
-    careers = small_dimension(
-        careers.select(F.col("id").alias("role_id"), F.col("name").alias("role")))
+    return links.join(small_dimension(
+        careers.select(F.col("id").alias("role_id"), F.col("name").alias("role"))), "role_id")
+
+
+def credits(persons_filmworks: DataFrame, person: DataFrame, career: DataFrame,
+            roles: tuple[str, ...] | None = DOCUMENT_ROLES, film_ids: DataFrame | None = None
+            ) -> DataFrame:
+    """``(filmwork_id, role, person_id, full_name)`` for links whose career and person exist.
+
+    ``roles`` is as in :func:`role_links`.
+    """
     people = person.select(F.col("id").alias("person_id"), "full_name")
-    return links.join(careers, "role_id").join(people, "person_id")
+    return role_links(persons_filmworks, career, roles, film_ids).join(people, "person_id")
 
 
 def role_sets(persons_filmworks: DataFrame, person: DataFrame, career: DataFrame,
@@ -136,3 +151,39 @@ def documents_from(catalog, film_ids: DataFrame | None = None, legacy_names: boo
                            catalog.table("genre"), catalog.table("career"),
                            catalog.table("persons_filmworks"), catalog.table("genres_filmworks"),
                            film_ids=film_ids, legacy_names=legacy_names)
+
+
+def person_documents(person: DataFrame, filmwork: DataFrame, career: DataFrame,
+                     persons_filmworks: DataFrame) -> DataFrame:
+    """One document per person, with the distinct films they acted in, wrote and directed.
+
+    The credits of one person are gathered only as sets of films, built partly before the
+    shuffle; the person table joins those sets, never single credits.
+    """
+    films = filmwork.select(F.col("id").alias("filmwork_id"), "title")
+    film = F.struct(F.col("filmwork_id").alias("id"), "title")
+    sets = (role_links(persons_filmworks, career).join(films, "filmwork_id")
+            .groupBy(F.col("person_id").alias("id"))
+            .agg(*[F.array_sort(F.collect_set(F.when(F.col("role") == role, film))).alias(name)
+                   for role, name in PERSON_FILMS.items()]))
+    return person.select("id", F.lower("full_name").alias("full_name")).join(sets, "id", "left").select(
+        "id", "full_name", *[empty_to_null(F.col(name)).alias(name) for name in PERSON_FILMS.values()])
+
+
+def refusal(max_bytes: int = MAX_TERM_BYTES) -> Column:
+    """Why a document cannot be written; NULL if it can.
+
+    ``no_id``: it could not be keyed. ``bad_rating``: the rating is not a finite number once
+    stored in 32 bits. ``too_long``: a title, genre or person id, which the index holds as
+    exact terms, has more than ``max_bytes`` bytes in UTF-8.
+    """
+    def long(value: Column) -> Column:
+        return F.octet_length(value) > max_bytes
+
+    too_long = long(F.col("title")) | F.exists("genres", long)
+    for people in ("actors", "writers", "directors"):
+        too_long |= F.exists(people, lambda p: long(p["id"]))
+    stored = F.abs(F.col("rating").cast("float"))
+    return (F.when(F.col("id").isNull(), "no_id")
+            .when(F.isnan("rating") | (stored == float("inf")), "bad_rating")
+            .when(too_long, "too_long"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from docweave.functions import jsonv
-from docweave.operators.bulk import delete_payload, document_json_rows, index_payload
+from docweave.operators.bulk import (
+    delete_payload, document_json_rows, index_payload, parse_replies, reply_items,
+)
 from docweave.operators.partitioning import spread
 from docweave.schemas import DOCUMENT_FIELDS
 
@@ -208,3 +210,19 @@ def index_lag(index_docs: DataFrame, filmwork: DataFrame) -> DataFrame:
             .select("doc_id", "indexed_at", "updated_at",
                     F.expr("timestampdiff(MICROSECOND, indexed_at, updated_at)")
                     .cast(LongType()).alias("lag_us")))
+
+
+def write_audit(replies: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Whether each document that the index confirmed as written is in it.
+
+    One row per id, with its latest confirmed write: ``missing`` from the index, ``older``
+    there than that write, or ``held``. Stored bodies are never read.
+    """
+    confirmed = (reply_items(parse_replies(replies)).where(F.col("doc_id").isNotNull() & ~F.col("failed"))
+                 .groupBy("doc_id").agg(F.max(F.struct("sent_at", "reply_id", "run_id")).alias("w")))
+    held = index_docs.groupBy("doc_id").agg(F.max("indexed_at").alias("indexed_at"),
+                                            F.lit(True).alias("found"))
+    return confirmed.join(held, "doc_id", "left").select(
+        "doc_id", F.col("w.sent_at").alias("confirmed_at"), F.col("w.run_id").alias("run_id"), "indexed_at",
+        F.when(F.col("found").isNull(), "missing")
+        .when(F.col("indexed_at") >= F.col("w.sent_at"), "held").otherwise("older").alias("status"))

@@ -19,6 +19,13 @@ def legacy_backfill_documents(spark: SparkSession, base: str) -> DataFrame:
     return documents.documents_from(Catalog.of(spark, base), legacy_names=True)
 
 
+def person_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every person as one search document listing their films by role."""
+    c = Catalog.of(spark, base)
+    return documents.person_documents(c.table("person"), c.table("filmwork"), c.table("career"),
+                                      c.table("persons_filmworks"))
+
+
 def genre_sets(spark: SparkSession, base: str) -> DataFrame:
     """Per film, the distinct genre names as stored (before lower-casing); NULL when none."""
     c = Catalog.of(spark, base)

@@ -49,3 +49,9 @@ def index_lag(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents older than their film's last change."""
     c = Catalog.of(spark, base)
     return index.index_lag(c.table("index_docs"), c.table("filmwork"))
+
+
+def write_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Confirmed writes that the stored index lacks or holds only in an older version."""
+    c = Catalog.of(spark, base)
+    return index.write_audit(c.table("bulk_replies"), c.table("index_docs"))

@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType
 
 from docweave.operators import bulk, documents, index
 from docweave.operators.changes import Changes
-from docweave.schemas import DOCUMENT_FIELDS
+from docweave.plans.documents import person_documents
+from docweave.schemas import DOCUMENT_FIELDS, PERSON_DOCUMENT, REFUSED_DOCUMENT
 from docweave.session import work_dir
 from docweave.sinks.target import DocumentTarget
 from docweave.sources import Catalog, DEFAULT_WATERMARK, SOURCES, next_run_id, offsets_map
@@ -67,15 +68,28 @@ def index_upsert(spark: SparkSession, base: str) -> DataFrame:
     return index.index_upsert(snapshot, sync_documents(_changes(spark, base, SOURCES)))
 
 
-# ---------------------------------------------------------------------------
-# Jobs with side effects.
+def with_imports(spark: SparkSession, base: str) -> Catalog:
+    """The catalogue after taking in ``film_imports``.
+
+    A delivered film replaces the stored one with its id as a whole, or is added.
+    """
+    c = Catalog.of(spark, base)
+    new = c.table("film_imports")
+    old = c.table("filmwork").join(new.select("id"), "id", "left_anti")
+    return c.replacing(filmwork=old.unionByName(new))
+
 
-def document_rejects(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split documents into (valid, rejected); a document without an id cannot be keyed."""
-    ok = F.col("id").isNotNull()
-    return docs.where(ok), docs.where(~ok).select(*DOCUMENT_FIELDS)
+def document_rejects(spark: SparkSession, base: str,
+                     max_bytes: int = documents.MAX_TERM_BYTES) -> DataFrame:
+    """The documents that an import run refuses to write, and why."""
+    docs = documents.documents_from(with_imports(spark, base))
+    return (docs.withColumn("reason", documents.refusal(max_bytes)).where("reason is not null")
+            .select(*REFUSED_DOCUMENT.fieldNames()))
 
 
+# ---------------------------------------------------------------------------
+# Jobs with side effects.
+
 @dataclass
 class RunReport:
     run_id: int
@@ -95,9 +109,15 @@ def open_target(spark: SparkSession, base: str, target_root: str) -> DocumentTar
 
 def write_run(target: DocumentTarget, run_id: int, docs: DataFrame, kind: str = "delta"
               ) -> tuple[int, str]:
-    """Write valid documents and rejects, and commit them; returns ``(version, attempt)``."""
-    valid, rejected = document_rejects(docs)
-    return target.write_run(run_id, valid, rejects=rejected, kind=kind)
+    """Write valid documents and rejects, and commit them; returns ``(version, attempt)``.
+
+    Both are split from one checkpointed copy, so that no document is built twice and each
+    is either written or rejected, even if the catalogue changes meanwhile.
+    """
+    work_dir(target.spark)
+    judged = docs.withColumn("reason", documents.refusal()).checkpoint(eager=True)
+    rejected = judged.where("reason is not null").select(*REFUSED_DOCUMENT.fieldNames())
+    return target.write_run(run_id, judged.where("reason is null"), rejects=rejected, kind=kind)
 
 
 def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
@@ -144,6 +164,18 @@ def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
     return RunReport(run_id, version, attempt, target)
 
 
+def run_import(spark: SparkSession, base: str, target_root: str) -> RunReport:
+    """Take in ``film_imports`` and rebuild the target; refused documents go to its rejects."""
+    return run_backfill(spark, with_imports(spark, base), target_root)
+
+
+def run_person_documents(spark: SparkSession, base: str, target_root: str) -> DocumentTarget:
+    """Upsert every person's document into a target of their own."""
+    target = DocumentTarget(spark, target_root, schema=PERSON_DOCUMENT)
+    target.write_run(target.next_version(1), person_documents(spark, base))
+    return target
+
+
 def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_size: int = 100,
                        sources=SOURCES, batches_per_job: int | None = None,
                        compact_every: int | None = 1000) -> list[RunReport]:

@@ -65,6 +65,7 @@ INDEX_DOCS = StructType([
 ])
 
 TABLES = {
+    "film_imports": FILMWORK,
     "filmwork": FILMWORK,
     "person": PERSON,
     "genre": GENRE,
@@ -101,6 +102,23 @@ DOCUMENT = StructType([
 
 DOCUMENT_FIELDS = tuple(f.name for f in DOCUMENT.fields)
 
+# A document that a run refused to write, and why.
+REFUSED_DOCUMENT = StructType([DOCUMENT["id"], StructField("reason", StringType()), *DOCUMENT.fields[1:]])
+
+FILM_OBJECT = StructType([
+    StructField("id", StringType()),
+    StructField("title", StringType()),
+])
+
+# The search document of a person.
+PERSON_DOCUMENT = StructType([
+    StructField("id", StringType(), False),
+    StructField("full_name", StringType()),
+    StructField("acted_in", ArrayType(FILM_OBJECT)),
+    StructField("wrote", ArrayType(FILM_OBJECT)),
+    StructField("directed", ArrayType(FILM_OBJECT)),
+])
+
 # A failed item of a bulk reply.
 BULK_REJECT = StructType([
     StructField("reply_id", LongType()),
@@ -115,5 +133,6 @@ BULK_REJECT = StructType([
 __all__ = [
     "FILMWORK", "PERSON", "GENRE", "CAREER", "PERSONS_FILMWORKS", "GENRES_FILMWORKS",
     "SYNC_STATE", "BULK_REPLIES", "INDEX_DOCS", "TABLES", "CATALOG_TABLES", "PERSON_OBJECT",
-    "DOCUMENT", "DOCUMENT_FIELDS", "BULK_REJECT",
+    "DOCUMENT", "DOCUMENT_FIELDS", "REFUSED_DOCUMENT", "FILM_OBJECT", "PERSON_DOCUMENT",
+    "BULK_REJECT",
 ]

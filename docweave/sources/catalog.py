@@ -83,6 +83,12 @@ class Catalog:
         """``base`` itself if it is a catalog already, else the tables of that folder."""
         return base if isinstance(base, cls) else cls(spark, base)
 
+    def replacing(self, **tables: DataFrame) -> Catalog:
+        """This catalogue with the given frames in place of its own tables."""
+        readers = {name: lambda df=df: df for name, df in tables.items()}
+        return Catalog(self.spark, self.base, self.paths, self.fmt, self.validate,
+                       {**self.readers, **readers})
+
     def path(self, name: str) -> str:
         if name in self.paths:
             return self.paths[name]

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ("filmwork", "person", "genre", "career", "persons_filmworks", "genres_filmworks",
-               "sync_state", "bulk_replies", "index_docs")
+               "sync_state", "bulk_replies", "index_docs", "film_imports")
 
 
 def data_dir(scale: str) -> str:
