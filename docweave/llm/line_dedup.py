@@ -2,73 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The low bits of a line's hash hold its length.
-LENGTH_BITS = 20
-
 
 def repeated_lines(docs: DataFrame, *, min_chars: int = 200, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """Lines that belong to a later copy of a passage of at least ``min_chars`` characters.
 
     One row per document that has any: ``key``, ``text_hash`` and ``lines``, their places from
-    0. The first copy, in order of key and place, stays.
+    0. The first copy, in order of key and place, stays; where copies overlap in one document,
+    what they share counts as later.
 
-    Every line names the lines that start within ``min_chars / 2`` characters of it, and
-    winnowing selects the least name in each stretch as long; so any repeated passage of
-    ``min_chars`` shares a selected name with its first copy. From there the match is extended
-    line by line both ways, as far as ``min_chars``, beyond which further selected names take
-    over. Each later place is compared with the first one only, so a passage that very many
-    documents share costs no more than as many different ones. Blank lines are skipped.
-    Documents that agree in key and text count as one.
+    Every line names two runs of whole lines: the shortest that starts with it and the shortest
+    that ends with it and has ``min_chars``. Each line of a longer passage is in such a run
+    inside the passage, so equal runs find all copies, whatever stands around them. Each run is
+    compared with the first of its name only, so the work grows with the number of lines, not
+    of pairs. Blank lines are skipped. Documents that agree in key and text count as one.
     """
-    half = min_chars // 2
-    length = F.least(F.length("line"), F.lit(2**LENGTH_BITS - 1))
     lines = (docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"),
                          F.posexplode(F.split(text, "\n")).alias("place", "line"))
              .where(F.trim("line") != "")
-             .select("doc", "text_hash", "place", length.alias("length"),
-                     F.shiftleft(F.shiftright(F.xxhash64("line"), LENGTH_BITS), LENGTH_BITS)
-                     .bitwiseOR(length.cast("long")).alias("h")))
+             .select("doc", "text_hash", "place", F.length("line").cast("long").alias("length"),
+                     F.xxhash64("line").alias("h"))
+             .repartition("doc", "text_hash"))
     own = Window.partitionBy("doc", "text_hash")
     lines = (lines.withColumn("copy", F.row_number().over(
         Window.partitionBy("doc", "text_hash", "place").orderBy("h"))).where("copy = 1")
-        .withColumn("start", F.sum(F.col("length") + 1).over(own.orderBy("place")) - F.col("length")))
-    by_start = own.orderBy("start")
-    line = F.struct("h", "place")
-    named = lines.select(
-        "doc", "text_hash", "start",
-        F.xxhash64(F.collect_list("h").over(by_start.rangeBetween(0, half - 1))).alias("name"),
-        F.collect_list(line).over(by_start.rangeBetween(-min_chars, -1)).alias("before"),
-        F.collect_list(line).over(by_start.rangeBetween(0, min_chars)).alias("after"))
-    # The least names of successive stretches never move back, so repeats are neighbours.
-    least = F.min(F.struct("name", "start", "before", "after")).over(by_start.rangeBetween(0, half - 1))
-    marks = (named.select("doc", "text_hash", "start", least.alias("m"))
-             .withColumn("last", F.lag("m.start").over(by_start))
-             .where("last is null or last <> m.start").select("doc", "text_hash", "m.*"))
-    place = F.struct("doc", "text_hash", "start")
-    firsts = (marks.groupBy("name").agg(
-        F.count("*").alias("n"),
-        F.min(F.struct(place.alias("at"), F.expr("before.h").alias("before"),
-                       F.expr("after.h").alias("after"))).alias("first")).where("n > 1"))
-    later = marks.join(firsts.select("name", "first"), "name").where(~place.eqNullSafe(F.col("first.at")))
-    same = later.select("doc", "text_hash", F.concat(
-        _common(F.reverse("before"), F.reverse("first.before")),
-        _common(F.col("after"), F.col("first.after"))).alias("same"))
-    size = F.aggregate("same", F.lit(0).cast("long"),
-                       lambda n, x: n + x["h"].bitwiseAND(2**LENGTH_BITS - 1))
-    return (same.where(size >= min_chars).select("doc", "text_hash", F.explode("same.place").alias("line"))
-            .groupBy(F.col("doc").alias(key), "text_hash").agg(F.collect_set("line").alias("lines")))
+        .withColumn("end", F.sum("length").over(own.orderBy("place")))
+        .withColumn("start", F.col("end") - F.col("length")))
 
+    def run(span: WindowSpec) -> Column:
+        return F.struct(F.sum("length").over(span).alias("size"),
+                        F.xxhash64(F.collect_list("h").over(span)).alias("name"),
+                        F.collect_list("place").over(span).alias("lines"))
 
-def _common(lines: F.Column, hashes: F.Column) -> F.Column:
-    """The first lines, up to the first whose hash differs."""
-    equal = F.transform(F.arrays_zip(lines.alias("a"), hashes.alias("b")),
-                        lambda x: x["a"]["h"].eqNullSafe(x["b"]))
-    differs = F.array_position(equal, False)
-    return F.slice(lines, F.lit(1), F.when(differs > 0, differs - 1).otherwise(F.size(lines)).cast("int"))
+    runs = (lines.select("doc", "text_hash",
+                         run(own.orderBy("start").rangeBetween(0, min_chars - 1)).alias("starts"),
+                         run(own.orderBy("end").rangeBetween(1 - min_chars, 0)).alias("ends"))
+            .select("doc", "text_hash", F.inline(F.array("starts", "ends"))).where(F.col("size") >= min_chars))
+    place = F.struct("doc", "text_hash", F.array_min("lines").alias("line"))
+    firsts = (runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("not first <=> last").select("name", "first"))
+    return (runs.join(firsts, "name").where(~place.eqNullSafe(F.col("first")))
+            .select("doc", "text_hash", F.explode("lines").alias("line"))
+            .groupBy(F.col("doc").alias(key), "text_hash").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_repeated_lines(docs: DataFrame, *, min_chars: int = 200, key: str = "doc_id",
