@@ -13,8 +13,8 @@ KINDS = {
                r"([A-Za-z0-9+/_.=-]+)", 2, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
-    # Long mixed strings without a telling name; kept only if one owner alone has them.
-    "token": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}+[0-9])[A-Za-z0-9+/_=-]{24,}+", 0, 24),
+    # Long mixed strings without a telling name; kept only if no two owners have them.
+    "token": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{24,}+", 0, 24),
 }
 NAMED = ("assign", "access", "hex")
 
@@ -29,7 +29,7 @@ def scan_secrets(docs: DataFrame, *, owner: str, repository: str, example_owners
     least ``example_owners`` owners do. Other secrets look live: they belong to few.
 
     Named kinds are always reported. A string of the kind ``token`` has upper- and lower-case
-    letters and digits but no name beside it; it is reported only if a single owner has it
+    letters and digits but no name beside it; it is reported only if no two owners have it
     and it doesn't overlap a named secret. Null texts count as empty; null owners and
     repositories aren't counted. Only positions and digests are shuffled, never texts.
     """
@@ -67,7 +67,7 @@ def scan_secrets(docs: DataFrame, *, owner: str, repository: str, example_owners
                              & (F.coalesce("follows", F.col("end")) >= F.col("end")))))
     spread = spans.groupBy("digest").agg(F.countDistinct("owner").alias("owners"),
                                          F.countDistinct("repository").alias("repositories"))
-    secrets = (spans.join(spread, "digest").where(named | (F.col("owners") == 1))
+    secrets = (spans.join(spread, "digest").where(named | (F.col("owners") <= 1))
                .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                    "start", "rank", "kind", "end", "digest", "owners", "repositories",
                    (F.col("owners") >= example_owners).alias("example")))).alias("secrets")))
