@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from docweave.llm import (
     decontamination,
+    divergence,
     licenses,
     line_dedup,
     nearest,
     packing,
+    phrases,
+    quality,
     secret_scan,
     simhash,
     token_files,
@@ -128,3 +131,22 @@ def document_licenses(spark: SparkSession, base: str) -> DataFrame:
     """Each document's licence; documents lie in a folder per source and language."""
     return licenses.find_licenses(_table(spark, base, "documents"), licenses.templates(spark),
                                   path=F.concat_ws("/", "source", "lang", "doc_id"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """Per source, how far its language differs from that of others, and its ten most typical terms."""
+    return divergence.source_divergence(_table(spark, base, "documents"))
+
+
+def text_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents to keep: not too short, too repetitive or incompressible."""
+    found = quality.compression_quality(_table(spark, base, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & F.col("verdict").isin("good", "short")).alias("kept"),
+                        "ratio", "verdict")
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words are most often found together."""
+    return phrases.collocations(_table(spark, base, "documents"))
