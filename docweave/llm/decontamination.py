@@ -17,8 +17,8 @@ HASHES = 64
 _ODD = np.random.default_rng(11).integers(1, 2**31, HASHES, dtype=np.uint32) * 2 + 1
 
 
-def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of every run of ``words`` words, and where those of each text end.
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and where those of each text end.
 
     Words are split at white space, lower-cased and rid of anything but letters and digits.
     """
@@ -32,22 +32,39 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     kept = ~empty[code]
     ends = np.concatenate([[0], np.cumsum(kept)])[
         lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()]
-    hashed = names[code[kept]]
+    return names[code[kept]], ends
+
+
+def shingles(hashed: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of every run of ``words`` words of a text, and where those of each text end."""
     n = max(0, len(hashed) - words + 1)
     out = np.zeros(n, np.uint64)
     for i in range(words):
         out = (out ^ hashed[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     inside = owner[:n] == owner[words - 1:] if n else np.zeros(0, bool)
-    return out[inside], np.cumsum(np.bincount(owner[:n][inside], minlength=len(texts)))
+    return out[inside], np.cumsum(np.bincount(owner[:n][inside], minlength=len(ends)))
 
 
 class ItemIndex:
-    """MinHash values of items, partitioned by their number of shingles."""
+    """MinHash values of items, partitioned by their number of shingles.
+
+    An item of fewer words than a shingle is one shingle of its own length, and found as such.
+    """
 
     def __init__(self, keys: list, texts: list[str | None], words: int):
-        found, ends = shingles(pa.array(texts, pa.string()), words)
+        hashed, sizes = word_hashes(pa.array(texts, pa.string()))
+        #: Per number of words: the shingles of short items in order, and the items' keys.
+        self.short: dict[int, tuple[np.ndarray, list]] = {}
+        counts = np.diff(sizes, prepend=0)
+        for n in sorted({*counts.tolist()} & {*range(1, words)}):
+            own = np.flatnonzero(counts == n)
+            whole = shingles(hashed, sizes, n)[0]
+            whole = whole[np.cumsum(np.maximum(counts - n + 1, 0))[own] - 1]
+            order = np.argsort(whole, kind="stable")
+            self.short[n] = whole[order], [keys[i] for i in own[order]]
+        found, ends = shingles(hashed, sizes, words)
         sets = [np.unique(x) for x in np.split(found, ends[:-1])] if len(texts) else []
         self.items = [(k, s) for k, s in zip(keys, sets, strict=True) if len(s)]
         #: Per size class (a power of two, no smaller than its items): minima and their items.
@@ -89,7 +106,16 @@ class ItemIndex:
     def search(self, texts: pa.Array, words: int, containment: float) -> list[list[dict]]:
         """Per text, the items of which it holds the given share of shingles or more."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        found, ends = shingles(texts, words)
+        hashed, sizes = word_hashes(texts)
+        for n, (whole, keys) in self.short.items():
+            found, ends = shingles(hashed, sizes, n)
+            first = np.searchsorted(whole, found)
+            last = np.searchsorted(whole, found, "right")
+            hits = np.flatnonzero(first < last)
+            owner = np.searchsorted(ends, hits, "right")
+            for text, a, b in sorted({*zip(owner.tolist(), first[hits].tolist(), last[hits].tolist(), strict=True)}):
+                out[text] += [{"item": key, "containment": 1.0} for key in keys[a:b]]
+        found, ends = shingles(hashed, sizes, words)
         if not len(found) or not self.items:
             return out
         held: dict[int, np.ndarray] = {}
@@ -113,8 +139,8 @@ def find_items(docs: DataFrame, items: DataFrame, *, words: int = 5, containment
     """Add the items each whole document contains, as an array of ``item`` and ``containment``.
 
     An item is contained if the document holds at least ``containment`` of its distinct
-    shingles of ``words`` words; shorter items have none and are never found. Candidates come
-    from MinHash values of the items and of overlapping windows of like size, so that the
+    shingles of ``words`` words. A shorter item is contained if its words stand there in a row; one
+    without words is never found. Candidates for the others come from MinHash values of the items and of overlapping windows of like size, so that the
     length of a document does not matter, and are then counted exactly.
 
     The items' index is sent to every task, ``max_items`` at a time; more items mean more passes

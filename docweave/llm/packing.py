@@ -60,9 +60,11 @@ def pack_pieces(pieces: DataFrame, *, window: int = 4096, grain: int = 16, depth
     first. Only the histogram, whose size is fixed, is gathered; pieces of equal size are then
     dealt to the planned places by running numbers, a partition at a time.
 
-    Adds ``sequence_id`` and ``offset``, the tokens before the piece in its sequence. Other
-    columns are kept; their names must not start with an underscore.
+    Adds ``sequence_id`` and ``offset``, the tokens before the piece in its sequence; columns
+    that already have these names are replaced. Other columns are kept; their names must not
+    start with an underscore.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     ship_library(pieces.sparkSession)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
     names = pieces.columns

@@ -18,8 +18,8 @@ from docweave.session import ship_library
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # characters that end a piece of text
 END = b"."  # stands after the last word of a piece; no word holds it
 _PLAIN = bytes.maketrans(BREAKS + b"\t", END * len(BREAKS) + b" ")
-CHUNK_BYTES = 4_000_000  # text whose edges are counted at a time: too short for 2**21 distinct words
-PART_BYTES = 16_000_000  # text a part of the graph stands for
+CHUNK_BYTES = 2_000_000  # text whose edges are counted at a time: too short for 2**21 distinct words
+PART_BYTES = 8_000_000  # text a part of the graph stands for
 _EDGE = pa.schema([("w1", pa.string()), ("w2", pa.string()), ("w3", pa.string()), ("n", pa.int64()), ("place", pa.int64())])
 
 
@@ -94,12 +94,12 @@ def phrase_graph(docs: DataFrame, *, least: int = 10, chunk: int = CHUNK_BYTES,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for own in batch.column(0).unique():
-                texts = batch.column(1).filter(pc.equal(batch.column(0), own))
+        for rows in (b.slice(i, 2500) for b in batches for i in range(0, b.num_rows, 2500)):
+            for own in rows.column(0).unique():
+                texts = rows.column(1).filter(pc.equal(rows.column(0), own))
                 for words in runs(b"\n".join(texts.to_pylist()) + b"\n", chunk):
-                    found = [(i, _packed(rows)) for i, rows in edges(words, place, parts)]
-                    place += len(words)
+                    found = [(i, _packed(x)) for i, x in edges(words, place, parts)]
+                    place += len(words) - 2
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([i for i, _ in found], pa.int64()), pa.repeat(own, len(found)),
                          pa.array([x for _, x in found], pa.binary())], names=["part", "lang", "edges"])

@@ -38,12 +38,13 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's pieces with their place in 4,096-token sequences, and a checksum."""
-    return pack_documents(_table(spark, base, "documents"))
+    pieces = packing.token_pieces(_table(spark, base, "documents"), tokenizer_path(), end_id=2)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_path(), end_id=2)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces, each with its place in a 4,096-token sequence."""
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_path(), end_id=2))
 
 
 def token_id_files(spark: SparkSession, base: str) -> DataFrame:

@@ -204,7 +204,8 @@ def train(docs: DataFrame, labels: DataFrame, *, max_texts: int = 6000, max_word
 
     At most ``max_texts`` labels are used, picked by a hash of their key, and at most
     ``max_words`` of the words that at least two of their texts hold: a quarter most typical of
-    toxic texts, the rest picked by hash. Needs texts of both labels.
+    toxic texts, the rest picked by hash. Without words from texts of both labels there is nothing to
+    learn: every text then scores the smoothed share of toxic labels, a half if there are none.
     """
     ship_library(docs.sparkSession)
     picked = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
@@ -230,7 +231,9 @@ def train(docs: DataFrame, labels: DataFrame, *, max_texts: int = 6000, max_word
     others = rest.orderBy(F.xxhash64("word"), "word").limit(max_words - max_words // 4)
     typical, others = typical.toPandas(), others.toPandas()
     if typical.toxic.sum() == 0 or typical.clean.sum() + others.clean.sum() == 0:
-        raise ValueError("training needs toxic and clean texts that share words")
+        n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+        constant = np.append(np.zeros(5), np.log((toxic + 1) / (n - toxic + 1)))
+        return ToxicityModel(WordModel(np.zeros(CODES), -1.0, decay), constant, uuid.uuid4().hex)
     share = max(1.0, (counts.count() - len(typical)) / max(1, len(others)))
     weight = np.concatenate([np.ones(len(typical)), np.full(len(others), share)])
     toxic = np.concatenate([typical.toxic, others.toxic]) * weight * toxic_weight

@@ -43,7 +43,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     rules = _digested(rules, F.concat("rule_host", directory))
 
     added = ("host", "path", "rule", "verdict")
-    pages = pages.withColumns({"_host": host_of(F.col(url)), "_path": path_of(F.col(url))})
+    held = pages.columns
+    pages = pages.select(F.struct(*(F.col(f"`{c}`") for c in held)).alias("page"), host_of(F.col(url)).alias("_host"),
+                         path_of(F.col(url)).alias("_path"))
     parts = F.split("_host", "\\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels or 1))),
                            lambda n: _cut("_host", ".", -n))
@@ -62,7 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
             .agg(F.max(F.struct(F.length(rule), F.col("rule_verdict").alias("verdict"), rule.alias("rule")))
                  .alias("best")))
     return (pages.join(best, (F.col("_host") == F.col("_h")) & (F.col("_path") == F.col("_p")), "left")
-            .select(*(F.col(f"`{c}`") for c in pages.columns if c not in {*added, "_host", "_path"}),
+            .select(*(F.col("page")[c].alias(c) for c in held if c.lower() not in added),
                     F.col("_host").alias("host"), F.col("_path").alias("path"),
                     F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
