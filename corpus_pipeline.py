@@ -11,42 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm import decontamination, line_dedup, queries, simhash, toxicity
-from docweave.llm.scratch import stored
+from docweave.llm.scratch import free_name, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic, by a model learnt from the labelled ones."""
     model = queries.toxicity_model(spark, sf_dir)
-    return toxicity.score(docs, model, column="toxicity").where(F.col("toxicity") < queries.TOXIC).select(
-        docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score(docs, model, column=score).where(F.col(score) < queries.TOXIC).drop(score)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without later copies of passages; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    dropped = free_name(docs, "lines_dropped")
+    kept = line_dedup.drop_repeated_lines(docs, column=dropped)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, length).otherwise(F.col("n_chars")))
+        kept = kept.withColumn("n_chars", F.when(F.col(dropped) > 0, length).otherwise(F.col("n_chars")))
     return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the least ``doc_id``."""
-    groups = simhash.near_duplicates(docs, words=3, radius=2)
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the least ``doc_id``, nulls last.
+
+    Of repeated rows, the first one stored counts.
+    """
+    row, key = free_name(docs, "row"), free_name(docs, "key")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    named = numbered.select("text", F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.col(row).alias("row")).alias(key))
+    groups = simhash.near_duplicates(named, words=3, radius=2, key=key)
+    later = groups.where(F.col(key) != F.col("component_id")).select(F.col(key)["row"].alias(row))
+    return numbered.join(later, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_items(docs, items, column="leaks")
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    leaks = free_name(docs, "leaks")
+    return decontamination.find_items(docs, items, column=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces with their place in a training sequence."""
-    return queries.pack_documents(docs)
+    """The token ids of every document, in pieces with their place in a training sequence."""
+    return queries.training_sequences(docs)
 
 
 STAGES = [
