@@ -13,7 +13,7 @@ def repeated_lines(docs: DataFrame, *, min_chars: int = 200, key: str = "doc_id"
     """Lines that belong to a later copy of a passage of at least ``min_chars`` characters.
 
     One row per document that has any: ``key``, ``text_hash`` and ``lines``, their places from
-    0. The first copy, in order of key and place, stays; where copies overlap in one document,
+    0. The first copy, in order of key (nulls first) and place, stays; where copies overlap in one document,
     what they share counts as later.
 
     The least line hash in each window of ``min_chars`` is the window's fingerprint (winnowing).

@@ -65,8 +65,9 @@ def test_packed_sequences_hold_the_ids_of_the_kept_documents(spark, folder):
         found[r.doc_id] = [*found.get(r.doc_id, []), *np.frombuffer(r.ids, "<u4").tolist()]
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     texts[203] = prose(203, 40)
-    texts[207] = ""  # all of it stands in document 7, so it joins the group of empty texts and stays for it
-    gone = {*range(0, 200, 10), 205, 209, 211, 213}
+    # A document without a key comes first, so 9 loses the text they share; so does 207 to 7. Of the empty texts 9 stays.
+    texts[9] = ""
+    gone = {*range(0, 200, 10), 205, 207, 209, 211, 213}
     assert {*found} == {*texts} - gone
     for key, ids in found.items():
         if key is not None:
