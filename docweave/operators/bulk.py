@@ -42,28 +42,32 @@ def delete_payload(index_name: str, id_col: str = "id"):
     return bulk_action(index_name, id_col, action="delete")
 
 
-def bulk_bodies(payloads: DataFrame, chunk_size: int = 100, buckets: int | None = None
-                ) -> DataFrame:
-    """``(body_no, n_docs, body)``: payloads grouped into bodies of at most ``chunk_size``.
-
-    Documents are spread over hash buckets of their id and numbered by id inside each
-    bucket, so the assignment depends only on the ids: a recomputed task (after a lost
-    executor) rebuilds exactly the same bodies. Buckets are balanced because ids are
-    unique, and each body groups at most ``chunk_size`` rows.
+def bulk_bodies(payloads: DataFrame, chunk_size: int = 100, max_bytes: int = 10_000_000,
+                buckets: int | None = None) -> DataFrame:
+    """``(body_no, n_docs, body)``: payloads grouped into bodies of limited size.
+
+    A body has at most ``chunk_size`` documents and at most ``max_bytes`` bytes, unless a single
+    document is longer. Documents are spread over hash buckets of their id and numbered by id
+    inside each bucket, so the assignment depends only on the ids and lengths: a recomputed
+    task (after a lost executor) rebuilds exactly the same bodies. Running sums of bytes cut a
+    bucket into steps of half the limit; a document longer than that has a body of its own, and
+    the others that start within one step fit a body.
     """
     n = buckets or int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("id"), F.lit(n))
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("id"))
-    chunk = F.floor((F.col("_rank") - 1) / F.lit(chunk_size)).alias("_chunk")
-    keyed = (payloads.withColumn("_bucket", bucket).withColumn("_rank", rank)
-             .select("_bucket", chunk, "payload"))
-    # Grouped by bucket and chunk, the rows stay where the numbering put them.
-    return (keyed.groupBy("_bucket", "_chunk")
-            .agg(F.count(F.lit(1)).cast("int").alias("n_docs"),
-                 F.concat(F.concat_ws("\n", F.collect_list("payload")), F.lit("\n"))
-                 .alias("body"))
-            .select((F.shiftleft(F.col("_bucket"), 33) + F.col("_chunk"))
-                    .cast(LongType()).alias("body_no"), "n_docs", "body"))
+    in_order = Window.partitionBy("_bucket").orderBy("id")
+    size, half = F.octet_length("payload") + 1, max(1, max_bytes // 2)
+    keyed = (payloads.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(n)))
+             .withColumns({"_rank": F.row_number().over(in_order) - 1,
+                           "_before": F.sum(size).over(in_order) - size})
+             .select("_bucket", "payload", "_rank", F.floor(F.col("_rank") / chunk_size).alias("_chunk"),
+                     F.floor(F.col("_before") / half).alias("_step"),
+                     F.when(size > half, F.col("_rank")).alias("_alone")))
+    # Grouped within the bucket, the rows stay where the numbering put them.
+    return (keyed.groupBy("_bucket", "_chunk", "_step", "_alone")
+            .agg(F.count(F.lit(1)).cast("int").alias("n_docs"), F.min("_rank").alias("_first"),
+                 F.concat(F.concat_ws("\n", F.collect_list("payload")), F.lit("\n")).alias("body"))
+            .select((F.shiftleft(F.col("_bucket"), 33) + F.col("_first")).cast(LongType()).alias("body_no"),
+                    "n_docs", "body"))
 
 
 def write_payload_text(payloads: DataFrame, path: str) -> None:
@@ -113,9 +117,66 @@ def post_with_retries(post: Callable[[bytes], str], body: bytes, max_attempts: i
     raise AssertionError("unreachable")
 
 
+# Statuses with which the index asks for the same document again later.
+BUSY = (429, 503)
+
+
+def body_items(body: str) -> list[str]:
+    """The lines of each action of a request body: two for ``index``, one for ``delete``."""
+    out, lines = [], iter(body.split("\n"))
+    for line in lines:
+        if line:
+            out.append(f"{line}\n" if "delete" in json.loads(line) else f"{line}\n{next(lines)}\n")
+    return out
+
+
+def reply_results(reply: str) -> list[dict] | None:
+    """The items of a reply, or None if it isn't one."""
+    try:
+        items = json.loads(reply)["items"]
+    except (ValueError, TypeError, KeyError):
+        return None
+    return items if isinstance(items, list) else None
+
+
+def _busy(item: dict) -> bool:
+    return any(isinstance(r, dict) and r.get("status") in BUSY for r in item.values())
+
+
+def load_body(post: Callable[[bytes], str], body: str, max_attempts: int = 5, base_delay: float = 0.1,
+              max_delay: float = 10.0, sleep: Callable[[float], None] = time.sleep) -> tuple[str, int]:
+    """Post a body, then again only the documents that the index was too busy for.
+
+    Returns one reply with the last result of every document, in request order, and the number
+    of requests. Documents refused for another reason are never sent again, and those still
+    waiting after ``max_attempts`` requests keep their failure. A reply without a result per
+    document is returned as it is, for the quarantine.
+    """
+    reply, attempts = post_with_retries(post, body.encode(), max_attempts, base_delay, max_delay, sleep)
+    results = reply_results(reply)
+    if results is None or not any(map(_busy, results)):
+        return reply, attempts
+    items, delay = body_items(body), base_delay
+    while len(results) == len(items) and attempts < max_attempts:
+        waiting = [i for i, result in enumerate(results) if _busy(result)]
+        if not waiting:
+            break
+        sleep(delay)
+        delay = min(delay * 2, max_delay)
+        again, more = post_with_retries(post, "".join(items[i] for i in waiting).encode(),
+                                        max_attempts - attempts, delay, max_delay, sleep)
+        attempts += more
+        later = reply_results(again)
+        if later is None or len(later) != len(waiting):
+            continue
+        for i, result in zip(waiting, later, strict=True):
+            results[i] = result
+    return reply_body(results), attempts
+
+
 def bulk_load(bodies: DataFrame, transport_factory: Callable[[], Callable[[bytes], str]],
               max_attempts: int = 5) -> DataFrame:
-    """``(body_no, attempts, reply)``: post every body and keep the reply text.
+    """``(body_no, attempts, reply)``: post every body and keep the reply text; see :func:`load_body`.
 
     The transport is created once per partition on the executor. The result is lazy:
     trigger it with exactly one action (for example writing the replies), because a
@@ -127,8 +188,8 @@ def bulk_load(bodies: DataFrame, transport_factory: Callable[[], Callable[[bytes
         post = transport_factory()
         for batch in batches:
             out = []
-            for body_no, body in zip(batch["body_no"], batch["body"]):
-                reply, attempts = post_with_retries(post, body.encode("utf-8"), max_attempts)
+            for body_no, body in zip(batch["body_no"], batch["body"], strict=True):
+                reply, attempts = load_body(post, body, max_attempts)
                 out.append((int(body_no), attempts, reply))
             yield pd.DataFrame(out, columns=["body_no", "attempts", "reply"])
     return bodies.select("body_no", "body").mapInPandas(run, REPLY_SCHEMA)
@@ -217,8 +278,8 @@ def retry_queue(replies: DataFrame, filmwork: DataFrame) -> DataFrame:
 
 
 def reply_body(items: list[dict]) -> str:
-    """Serialise a bulk reply (used by transports and tests)."""
-    return json.dumps({"took": 1, "errors": any("error" in i.get("index", {}) for i in items),
+    """A bulk reply that holds the given results."""
+    return json.dumps({"took": 1, "errors": any("error" in r for i in items for r in i.values()),
                        "items": items})
 
 

@@ -23,17 +23,6 @@ from docweave.sources.state import SOURCES, ts_literal
 BRIDGES = {"person": ("persons_filmworks", "person_id"), "genre": ("genres_filmworks", "genre_id")}
 
 
-def changed_rows(table: DataFrame, offset: dt.datetime) -> DataFrame:
-    """``(id, updated_at)`` of rows changed at or after ``offset``; NULL stamps never match."""
-    return table.where(F.col("updated_at") >= ts_literal(offset)).select("id", "updated_at")
-
-
-def films_reached(bridge: DataFrame, key: str, changed_ids: DataFrame) -> DataFrame:
-    """Distinct ``filmwork_id`` of bridge rows whose ``key`` is a changed id, whatever the role."""
-    return (bridge.join(changed_ids.select(F.col("id").alias(key)), key, "left_semi")
-            .select("filmwork_id").distinct())
-
-
 class Changes:
     """The change set of one run: offsets per source and the catalogue they apply to."""
 
@@ -54,7 +43,7 @@ class Changes:
         if self.materialized is not None:
             return (self.materialized.where(F.col("source") == source)
                     .select("id", "updated_at"))
-        return changed_rows(self.catalog.table(source), self.offsets[source])
+        return self.catalog.changed(source, self.offsets[source])
 
     def all_rows(self) -> DataFrame:
         return _union([self.rows(s).select(F.lit(s).alias("source"), "id", "updated_at")
@@ -70,11 +59,8 @@ class Changes:
         if source == "filmwork":
             return self.rows("filmwork").select(F.col("id").alias("filmwork_id"))
         bridge, key = BRIDGES[source]
-        if not distinct:
-            return (self.catalog.table(bridge)
-                    .join(self.rows(source).select(F.col("id").alias(key)), key, "left_semi")
-                    .select("filmwork_id"))
-        return films_reached(self.catalog.table(bridge), key, self.rows(source))
+        films = self.catalog.having(bridge, key, self.rows(source).select("id")).select("filmwork_id")
+        return films.distinct() if distinct else films
 
     def affected(self) -> DataFrame:
         """``(id, by_film, by_person, by_genre)`` for existing films reached by any source."""
@@ -89,7 +75,7 @@ class Changes:
         for p in parts[1:]:
             union = union.unionByName(p)
         agg = union.groupBy("id").agg(*[F.bool_or(flags[s]).alias(flags[s]) for s in SOURCES])
-        return agg.join(self.catalog.table("filmwork").select("id"), "id", "left_semi")
+        return agg.join(self.catalog.having("filmwork", "id", agg.select("id")).select("id"), "id", "left_semi")
 
     def approx_affected(self, rsd: float = 0.02) -> DataFrame:
         """``(source, films)``: HyperLogLog estimates of existing films reached, per source and all.
@@ -112,6 +98,10 @@ class Changes:
             F.struct(F.lit(n).alias("source"), F.col(f"`{n}`").cast("double").alias("films"))
             for n in names])).alias("r")).select("r.*")
 
+    def reached_ids(self) -> DataFrame:
+        """Ids of films reached by any source, existing or not, once each."""
+        return _union([self.reached(s, distinct=False) for s in self.sources]).distinct()
+
     def affected_ids(self) -> DataFrame:
         return self.affected().select("id")
 

@@ -146,11 +146,15 @@ def build_documents(filmwork: DataFrame, person: DataFrame, genre: DataFrame, ca
 
 def documents_from(catalog, film_ids: DataFrame | None = None, legacy_names: bool = False
                    ) -> DataFrame:
-    """:func:`build_documents` over the tables of a :class:`~docweave.sources.Catalog`."""
-    return build_documents(catalog.table("filmwork"), catalog.table("person"),
-                           catalog.table("genre"), catalog.table("career"),
-                           catalog.table("persons_filmworks"), catalog.table("genres_filmworks"),
-                           film_ids=film_ids, legacy_names=legacy_names)
+    """:func:`build_documents` over the tables of a :class:`~docweave.sources.Catalog`.
+
+    With ``film_ids`` the catalogue is asked only for these films and their links.
+    """
+    keys = {"filmwork": "id", "persons_filmworks": "filmwork_id", "genres_filmworks": "filmwork_id"}
+    own = {name: catalog.table(name) if film_ids is None else catalog.having(name, key, film_ids.select("id"))
+           for name, key in keys.items()}
+    return build_documents(own["filmwork"], catalog.table("person"), catalog.table("genre"), catalog.table("career"),
+                           own["persons_filmworks"], own["genres_filmworks"], legacy_names=legacy_names)
 
 
 def person_documents(person: DataFrame, filmwork: DataFrame, career: DataFrame,

@@ -17,9 +17,9 @@ from pyspark.sql.types import LongType
 from docweave.operators import bulk, documents, index
 from docweave.operators.changes import Changes
 from docweave.plans.documents import person_documents
-from docweave.schemas import DOCUMENT_FIELDS, PERSON_DOCUMENT, REFUSED_DOCUMENT
+from docweave.schemas import DOCUMENT, DOCUMENT_FIELDS, PERSON_DOCUMENT, REFUSED_DOCUMENT
 from docweave.session import work_dir
-from docweave.sinks.target import DocumentTarget
+from docweave.sinks.target import DocumentTarget, with_part
 from docweave.sources import Catalog, DEFAULT_WATERMARK, SOURCES, next_run_id, offsets_map
 from docweave.sources.state import ts_literal
 
@@ -68,7 +68,7 @@ def index_upsert(spark: SparkSession, base: str) -> DataFrame:
     return index.index_upsert(snapshot, sync_documents(_changes(spark, base, SOURCES)))
 
 
-def with_imports(spark: SparkSession, base: str) -> Catalog:
+def _with_imports(spark: SparkSession, base: str) -> Catalog:
     """The catalogue after taking in ``film_imports``.
 
     A delivered film replaces the stored one with its id as a whole, or is added.
@@ -82,7 +82,7 @@ def with_imports(spark: SparkSession, base: str) -> Catalog:
 def document_rejects(spark: SparkSession, base: str,
                      max_bytes: int = documents.MAX_TERM_BYTES) -> DataFrame:
     """The documents that an import run refuses to write, and why."""
-    docs = documents.documents_from(with_imports(spark, base))
+    docs = documents.documents_from(_with_imports(spark, base))
     return (docs.withColumn("reason", documents.refusal(max_bytes)).where("reason is not null")
             .select(*REFUSED_DOCUMENT.fieldNames()))
 
@@ -107,17 +107,15 @@ def open_target(spark: SparkSession, base: str, target_root: str) -> DocumentTar
     return DocumentTarget(spark, target_root, seed_state=Catalog.of(spark, base).table("sync_state"))
 
 
+def judged(docs: DataFrame) -> DataFrame:
+    """The documents with the ``reason`` why a run refuses them, NULL for those it writes."""
+    return docs.withColumn("reason", documents.refusal())
+
+
 def write_run(target: DocumentTarget, run_id: int, docs: DataFrame, kind: str = "delta"
               ) -> tuple[int, str]:
-    """Write valid documents and rejects, and commit them; returns ``(version, attempt)``.
-
-    Both are split from one checkpointed copy, so that no document is built twice and each
-    is either written or rejected, even if the catalogue changes meanwhile.
-    """
-    work_dir(target.spark)
-    judged = docs.withColumn("reason", documents.refusal()).checkpoint(eager=True)
-    rejected = judged.where("reason is not null").select(*REFUSED_DOCUMENT.fieldNames())
-    return target.write_run(run_id, judged.where("reason is null"), rejects=rejected, kind=kind)
+    """Write valid documents and rejects, and commit them; returns ``(version, attempt)``."""
+    return target.write_run(run_id, judged(docs), kind=kind)
 
 
 def run_sync(spark: SparkSession, base: str, target_root: str, sources=SOURCES,
@@ -166,7 +164,7 @@ def run_backfill(spark: SparkSession, base: str, target_root: str) -> RunReport:
 
 def run_import(spark: SparkSession, base: str, target_root: str) -> RunReport:
     """Take in ``film_imports`` and rebuild the target; refused documents go to its rejects."""
-    return run_backfill(spark, with_imports(spark, base), target_root)
+    return run_backfill(spark, _with_imports(spark, base), target_root)
 
 
 def run_person_documents(spark: SparkSession, base: str, target_root: str) -> DocumentTarget:
@@ -215,11 +213,11 @@ def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_s
             films = one.batch_films(group).select("batch_no", F.col("filmwork_id").alias("id"))
             ids = films.select("id").distinct()
             docs = documents.documents_from(catalog, film_ids=ids)
-            per_batch = films.join(docs, "id").select(
+            per_batch = films.join(judged(docs), "id").select(
                 (F.col("batch_no") - first + v0).cast(LongType()).alias("version"),
-                *DOCUMENT_FIELDS)
+                *DOCUMENT_FIELDS, "reason")
             attempt = target.versions.new_attempt()
-            target.versions.write_versions("docs", attempt, per_batch)
+            target.versions.write_versions(attempt, with_part(per_batch))
             n = last - first + 1
             target.versions.commit_many([v0 + i for i in range(n)], attempt)
             marks = (group.groupBy("batch_no").agg(F.max("updated_at").alias("latest"))
@@ -238,8 +236,8 @@ def run_sync_to_index(spark: SparkSession, base: str, target_root: str, transpor
                       max_attempts: int = 5) -> RunReport:
     """One incremental run whose sink is a search index reached through a bulk endpoint.
 
-    The affected documents become bulk bodies of at most ``chunk_size`` documents,
-    one version per film. Posting happens while the replies are written: exactly
+    The affected documents are stored once, refused ones apart; the others become bulk bodies of
+    at most ``chunk_size`` documents. Posting happens while the replies are written: exactly
     one action, so every body is sent once per successful task. Rejected items are
     then read from the stored replies into a rejects table, the run is committed,
     and only after that do the offsets move. ``transport_factory`` builds, on each
@@ -250,10 +248,11 @@ def run_sync_to_index(spark: SparkSession, base: str, target_root: str, transpor
     state = target.state()
     run_id = next_run_id(state)
     changes = Changes(Catalog.of(spark, base), offsets_map(state), sources).materialize()
-    bodies = bulk.bulk_bodies(bulk.bulk_payloads(sync_documents(changes), index_name),
-                              chunk_size)
     version = target.next_version(run_id)
     attempt = target.versions.new_attempt()
+    target.versions.write_parts(version, attempt, with_part(judged(sync_documents(changes)), "sent"))
+    sent = target.versions.read_written("sent", version, attempt, DOCUMENT)
+    bodies = bulk.bulk_bodies(bulk.bulk_payloads(sent, index_name), chunk_size)
     target.versions.write("replies", version, attempt,
                           bulk.bulk_load(bodies, transport_factory, max_attempts))
     stored = spark.read.schema(bulk.REPLY_SCHEMA).parquet(

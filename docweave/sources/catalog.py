@@ -7,13 +7,29 @@ fails loudly instead of being inferred into something else.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from docweave.schemas import CATALOG_TABLES, TABLES
+from docweave.sources.state import ts_literal
+
+
+#: Keys by which jobs look up rows of the link tables.
+LINK_KEYS = (("persons_filmworks", "person_id"), ("persons_filmworks", "filmwork_id"),
+             ("genres_filmworks", "genre_id"), ("genres_filmworks", "filmwork_id"))
+
+
+def keyed_path(base: str, name: str, column: str) -> str:
+    """Where a copy of a link table lies that is divided by one of its keys."""
+    return f"{base}/{name}.by_{column}"
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
 
 
 class SchemaMismatch(ValueError):
@@ -65,18 +81,23 @@ class Catalog:
     ``readers`` maps a table name to a function returning its DataFrame, for tables
     that live elsewhere, for example ``lambda: read_jdbc(spark, url, "content.filmwork",
     FILMWORK, "id_bucket", 0, 63)``; their columns are cast to the declared schema.
+
+    ``key_buckets`` says that the base folder was landed with that many buckets a key (see
+    :func:`land_sources`), so that looking up a few keys in a link table reads few of its files.
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
                  paths: Mapping[str, str] | None = None, fmt: str = "parquet",
                  validate: bool = False,
-                 readers: Mapping[str, Callable[[], DataFrame]] | None = None):
+                 readers: Mapping[str, Callable[[], DataFrame]] | None = None,
+                 key_buckets: int | None = None):
         self.spark = spark
         self.base = base.rstrip("/") if base else None
         self.paths = dict(paths or {})
         self.fmt = fmt
         self.validate = validate
         self.readers = dict(readers or {})
+        self.key_buckets = key_buckets
 
     @classmethod
     def of(cls, spark: SparkSession, base: str | Catalog) -> Catalog:
@@ -87,7 +108,7 @@ class Catalog:
         """This catalogue with the given frames in place of its own tables."""
         readers = {name: lambda df=df: df for name, df in tables.items()}
         return Catalog(self.spark, self.base, self.paths, self.fmt, self.validate,
-                       {**self.readers, **readers})
+                       {**self.readers, **readers}, self.key_buckets)
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -104,6 +125,21 @@ class Catalog:
         return read_declared(self.spark, self.path(name), TABLES[name], self.fmt,
                              self.validate, name)
 
+    def changed(self, name: str, offset: dt.datetime) -> DataFrame:
+        """``(id, updated_at)`` of rows changed at or after ``offset``; NULL stamps never match."""
+        return self.table(name).where(F.col("updated_at") >= ts_literal(offset)).select("id", "updated_at")
+
+    def having(self, name: str, column: str, ids: DataFrame) -> DataFrame:
+        """The rows of a table whose ``column`` is among the one column of ``ids``, each as often as stored."""
+        rows, ids = self.table(name), ids.toDF(column)
+        if self.key_buckets and (name, column) in LINK_KEYS and name not in self.readers:
+            # At most one number a bucket is gathered; as literals, they prune the folders to read.
+            hit = [r[0] for r in ids.select(_bucket(column, self.key_buckets)).distinct().collect()]
+            stored = StructType([*TABLES[name].fields, StructField("bucket", LongType())])
+            rows = (self.spark.read.schema(stored).parquet(keyed_path(self.base, name, column))
+                    .where(F.col("bucket").isin(hit)).drop("bucket"))
+        return rows.join(ids, column, "left_semi")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
@@ -111,14 +147,15 @@ class Catalog:
 
 
 def land_sources(catalog: Catalog, snapshot_dir: str | None = None,
-                 tables=CATALOG_TABLES) -> DataFrame:
+                 tables=CATALOG_TABLES, key_buckets: int | None = None) -> DataFrame:
     """Land the catalogue tables unchanged and report ``(table, rows, columns)``.
 
     Each table is read with its declared schema after its stored schema is checked.
     With ``snapshot_dir`` every table is first written there as one consistent copy,
     and the counts are taken from that copy, so later change detection and watermarks
     can be derived from the same landed rows: ``snapshot_dir`` is a folder that every job
-    takes as its base.
+    takes as its base. With ``key_buckets``, a copy of each link table is written for each of its
+    keys, divided into so many folders by a hash of the key.
     """
     spark = catalog.spark
     parts = []
@@ -129,6 +166,10 @@ def land_sources(catalog: Catalog, snapshot_dir: str | None = None,
             target = f"{snapshot_dir.rstrip('/')}/{name}.parquet"
             df.write.mode("errorifexists").parquet(target)
             df = spark.read.schema(TABLES[name]).parquet(target)
+            for column in [key for table, key in LINK_KEYS if table == name and key_buckets]:
+                # Rebalanced: a bucket is few files, and one that holds a frequent key is split.
+                (df.withColumn("bucket", _bucket(column, key_buckets)).hint("rebalance", "bucket")
+                 .write.partitionBy("bucket").parquet(keyed_path(snapshot_dir.rstrip("/"), name, column)))
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table"), "rows",
                              F.lit(len(TABLES[name].fields)).alias("columns")))

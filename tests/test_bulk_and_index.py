@@ -206,7 +206,7 @@ def test_sync_to_index_keeps_rejects_and_moves_offsets(spark, scratch):
     base = data_dir("sf0.001")
     root = os.path.join(scratch, "index-target")
     report = sync.run_sync_to_index(spark, base, root, lambda: RejectingTransport(),
-                                    chunk_size=10)
+                                    chunk_size=10, max_attempts=1)
     t = report.target
     rejects = spark.read.parquet(t.versions.path("bulk_rejects", report.version, report.attempt))
     sent = sync.sync_all(spark, base).count()

@@ -4,8 +4,10 @@ import inspect
 
 import pytest
 
-from compare import data_dir
+from compare import data_dir, spark_rows
 from docweave.plans import changes, documents, index, landing, quality, replies, sync, text
+from docweave.sources import Catalog
+from docweave.sources.catalog import LINK_KEYS
 
 MODULES = (documents, landing, changes, quality, replies, index, sync, text)
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -46,6 +48,21 @@ def test_small_dimensions_broadcast_without_statistics(spark):
     assert "SortMergeJoin [person_id" in plan
 
 
+def test_a_small_change_reads_few_folders_of_links(spark, scratch):
+    base, buckets = data_dir("sf0.001"), 32
+    landing.land_sources(spark, base, scratch, key_buckets=buckets).collect()
+    landed = Catalog(spark, scratch, key_buckets=buckets)
+    for table, key in LINK_KEYS:
+        ids = landed.table(table).select(key).distinct().orderBy(key).limit(3)
+        found = landed.having(table, key, ids)
+        assert spark_rows(found) == spark_rows(Catalog(spark, base).having(table, key, ids))
+        scan = next(line for line in _plan(found).split("\n") if f"{table}.by_{key}" in line)
+        assert "PartitionFilters: [bucket" in scan and scan.split("PartitionFilters: [")[1].split("]")[0].count(",") <= 4
+    full = Catalog(spark, scratch, paths={"sync_state": f"{base}/sync_state.parquet"}, key_buckets=buckets)
+    for job in (sync.sync_all, changes.affected_films, changes.films_by_person):
+        assert spark_rows(job(spark, full)) == spark_rows(job(spark, base))
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(changes.changed_persons(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<id:string,updated_at:timestamp_ntz>" in plan

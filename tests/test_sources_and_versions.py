@@ -52,8 +52,8 @@ def test_key_conditions_hold_each_key_once():
 def test_hundreds_of_versions_are_one_scan(spark, scratch):
     store = VersionedFolder(spark, scratch)
     attempt = store.new_attempt()
-    rows = spark.range(300).selectExpr("id as version", "cast(id * 2 as string) as id")
-    store.write_versions("docs", attempt, rows.coalesce(1))
+    rows = spark.range(300).selectExpr("id as version", "cast(id * 2 as string) as id", "'docs' as part")
+    store.write_versions(attempt, rows.coalesce(1))
     store.commit_many(list(range(300)), attempt)
     schema = spark.createDataFrame([], "id string").schema
     read = store.read("docs", schema)
