@@ -174,6 +174,37 @@ def run_person_documents(spark: SparkSession, base: str, target_root: str) -> Do
     return target
 
 
+def _people(changes: Changes) -> DataFrame:
+    """Documents of the existing people who changed, or who are credited on a changed film."""
+    c = changes.catalog
+    work_dir(c.spark)
+    credited = c.having("persons_filmworks", "filmwork_id", changes.rows("filmwork").select("id")).select("person_id")
+    ids = changes.rows("person").select("id").union(credited).distinct().checkpoint(eager=True)
+    return documents.person_documents(c.having("person", "id", ids), c.table("filmwork"), c.table("career"),
+                                      c.having("persons_filmworks", "person_id", ids))
+
+
+def sync_person_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Whole documents of the people that an incremental run of the people index rebuilds."""
+    return _people(_changes(spark, base, ("filmwork", "person")))
+
+
+def run_sync_person_documents(spark: SparkSession, base: str, target_root: str) -> DocumentTarget:
+    """Upsert the documents of changed people, then commit this index's own offsets.
+
+    They lie with its target, apart from those of the film index.
+    """
+    c = Catalog.of(spark, base)
+    target = DocumentTarget(spark, target_root, seed_state=c.table("sync_state"), schema=PERSON_DOCUMENT)
+    state = target.state()
+    run_id = next_run_id(state)
+    work_dir(spark)
+    changes = Changes(c, offsets_map(state), ("filmwork", "person")).materialize()
+    target.write_run(run_id, _people(changes))
+    target.append_state(changes.next_watermarks(run_id))
+    return target
+
+
 def run_paged_catch_up(spark: SparkSession, base: str, target_root: str, batch_size: int = 100,
                        sources=SOURCES, batches_per_job: int | None = None,
                        compact_every: int | None = 1000) -> list[RunReport]:
