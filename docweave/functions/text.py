@@ -1,7 +1,8 @@
 """Per-value text helpers for the index's ``ru_en`` analysis chain.
 
-They run inside Arrow-batched pandas UDFs, one call per field value; Spark does the
-partitioning, exploding, filtering and grouping around them. The chain, in order:
+``operators.analysis`` splits ordinary texts with Spark's own functions and calls
+:func:`word_tokens` only for texts with other characters, and :func:`ru_en_term` for the
+words. The chain, in order:
 standard tokenizer (Unicode word boundaries), lower-casing, English stop words,
 Porter stemmer, English possessive removal, Russian stop words, Snowball Russian
 stemmer. The stemmers are written from the published algorithm descriptions
@@ -10,7 +11,6 @@ stemmer. The stemmers are written from the published algorithm descriptions
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import regex
@@ -40,23 +40,11 @@ _WORD_CHAR = regex.compile(r"[\p{L}\p{Nd}\p{Extended_Pictographic}\p{Regional_In
 _BOUNDARY = regex.compile(r"\b", flags=regex.WORD | regex.V1)
 
 
-# Texts made only of these characters (ASCII without the underscore, Latin letters with
-# diacritics, Greek and Cyrillic letters, white space) need just four word-boundary
-# rules: letters join across . : ' and digits across . , ; ' when the same kind of
-# character follows. Such texts are segmented with one compiled pattern; any other
-# text takes the full Unicode segmentation.
-_SIMPLE_TEXT = re.compile(
-    "[\t\n\x0b\x0c\r\x20-\x5e\x60-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-    "\u0388-\u038a\u038c\u038e-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u04ff]*")
-_SIMPLE_WORD = re.compile(
-    r"[^\W_]+(?:(?:(?<=[^\W\d_])[.:'](?=[^\W\d_])|(?<=\d)[.,;'](?=\d))[^\W_]+)*")
-
-
 # Apostrophes join two letters (or digits) only; one cannot start a word segment.
 _APOSTROPHES = "'\u2019\uff07"
 
 
-def _full_segments(text: str) -> list[str]:
+def _segments(text: str) -> list[str]:
     """Word segments by the full Unicode rules, holding a letter, digit or emoji.
 
     The segmenter used here keeps an apostrophe at the start of a segment attached to
@@ -72,13 +60,6 @@ def _full_segments(text: str) -> list[str]:
     return out
 
 
-def _segments(text: str) -> list[str]:
-    """Word segments (UAX #29) of ``text`` that hold a letter, digit or emoji."""
-    if _SIMPLE_TEXT.fullmatch(text):
-        return _SIMPLE_WORD.findall(text)
-    return _full_segments(text)
-
-
 def word_tokens(text: str | None) -> list[str]:
     """Lower-cased word tokens of ``text`` in order (Unicode default word boundaries).
 
@@ -91,14 +72,6 @@ def word_tokens(text: str | None) -> list[str]:
             for seg in _segments(text) for start in range(0, len(seg), MAX_TOKEN_LENGTH)]
 
 
-def word_tokens_reference(text: str | None) -> list[str]:
-    """:func:`word_tokens` computed with the full segmentation only (used to check it)."""
-    if not text:
-        return []
-    return [seg[start:start + MAX_TOKEN_LENGTH].lower()
-            for seg in _full_segments(text) for start in range(0, len(seg), MAX_TOKEN_LENGTH)]
-
-
 # ---------------------------------------------------------------------------
 # Porter (1980) stemmer.
 
@@ -163,7 +136,6 @@ def _rewrite(w: str, rules) -> str:
     return w
 
 
-@lru_cache(maxsize=200_000)
 def porter_stem(w: str) -> str:
     """Porter stemmer; words of one or two characters are left alone."""
     if len(w) <= 2:
@@ -283,7 +255,6 @@ def _regions(w: str) -> tuple[int, int]:
     return rv, (pos if pos is not None else size)
 
 
-@lru_cache(maxsize=200_000)
 def russian_stem(word: str) -> str:
     """Snowball Russian stemmer; words without a Russian vowel are returned unchanged."""
     w = word.replace("ё", "е")
@@ -344,6 +315,7 @@ def strip_possessive(term: str) -> str:
     return term
 
 
+@lru_cache(maxsize=200_000)
 def ru_en_term(token: str) -> str | None:
     """The indexed term of one lower-cased token, or None when the chain drops it."""
     if token in ENGLISH_STOP_WORDS:
@@ -360,9 +332,3 @@ def ru_en_terms(text: str | None) -> list[str | None]:
     The list index is the token position, so positions survive removals.
     """
     return [ru_en_term(t) for t in word_tokens(text)]
-
-
-@lru_cache(maxsize=50_000)
-def name_terms(name: str | None) -> list[str | None]:
-    """``ru_en_terms`` of a person's name, remembered because people recur across films."""
-    return ru_en_terms(name)

@@ -1,10 +1,9 @@
 """Text analysis of documents, run as corpus-wide Spark jobs.
 
-Only the per-value work (word segmentation and stemming) runs in Python, inside
-Arrow-batched pandas UDFs that return one array per value; exploding, stop-word
-filtering, grouping and ranking stay in the JVM. A UDF returns the terms of a value
-indexed by token position, with NULL where the chain dropped a token, so positions
-survive removals without a second pass.
+Texts are split into words by Spark's own functions; only texts with characters that need the
+full Unicode rules go through Python. Words are stemmed where they are, and a Python worker
+remembers the terms of the words it met. Joining a stemmed vocabulary back was slower, as it
+shuffles a row per word of the corpus.
 """
 
 from __future__ import annotations
@@ -14,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
-from docweave.functions.text import (
-    ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, name_terms, ru_en_terms, word_tokens,
-)
+from docweave.functions.text import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, ru_en_term, word_tokens
 from docweave.operators.partitioning import spread
 from docweave.session import ship_library
 
@@ -24,22 +21,35 @@ ANALYSED_FIELDS = ("title", "description", "actors_names", "writers_names", "dir
 NAME_FIELDS = ("actors_names", "writers_names", "directors_names")
 
 
+# Latin letters with diacritics, Greek and Cyrillic letters. Together with ASCII but for the
+# underscore, they need only four of the Unicode word-boundary rules: letters join across
+# . : ' and digits across . , ; ' when the same kind of character follows.
+_LETTERS = "À-ÖØ-öø-ɏΈ-ΊΌΎ-ΡΣ-ώЀ-ҁҊ-ӿ"
+# No run of such characters exceeds 255, beyond which a word would have to be divided.
+PLAIN_TEXT = rf"\A(?:[!-\^`-~{_LETTERS}]{{1,255}}+(?=[\t-\r ]|\z)|[\t-\r ]++)*+\z"
+PLAIN_WORD = (r"[\p{L}0-9]++(?:(?:(?<=\p{L})[.:'](?=\p{L})|(?<=[0-9])[.,;'](?=[0-9]))[\p{L}0-9]++)*+")
+
+
 @F.pandas_udf(ArrayType(StringType()))
-def tokens_of(texts: pd.Series) -> pd.Series:
-    """Lower-cased word tokens of each text (Unicode word boundaries)."""
+def _unicode_words(texts: pd.Series) -> pd.Series:
     return texts.map(word_tokens)
 
 
 @F.pandas_udf(ArrayType(StringType()))
-def ru_en_of(texts: pd.Series) -> pd.Series:
-    """``ru_en`` terms of each text by token position; NULL where a token was dropped."""
-    return texts.map(ru_en_terms)
+def _terms_of(words: pd.Series) -> pd.Series:
+    return words.map(lambda value: [ru_en_term(w) for w in value], na_action="ignore")
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def name_terms_of(names: pd.Series) -> pd.Series:
-    """``ru_en`` terms of each person's name; a worker analyses a recurring name once."""
-    return names.map(name_terms)
+def words_of(text: Column) -> Column:
+    """The lower-cased words of a text in order (Unicode word boundaries); none for NULL."""
+    plain = text.rlike(PLAIN_TEXT)
+    words = F.regexp_extract_all(text, F.lit(PLAIN_WORD), F.lit(0))
+    return F.when(plain, F.transform(words, F.lower)).otherwise(_unicode_words(F.when(~plain, text)))
+
+
+def ru_en_of(text: Column) -> Column:
+    """The ``ru_en`` terms of a text by word position; NULL where the chain drops a word."""
+    return _terms_of(words_of(text))
 
 
 def _text_rows(filmwork: DataFrame, fields=("title", "description")) -> DataFrame:
@@ -53,9 +63,8 @@ def _text_rows(filmwork: DataFrame, fields=("title", "description")) -> DataFram
 
 def tokenize(filmwork: DataFrame) -> DataFrame:
     """``(id, field, position, token)`` of film titles and descriptions."""
-    return (_text_rows(filmwork)
-            .select("id", "field", F.posexplode(tokens_of("text")).alias("position", "token"))
-            .select("id", "field", F.col("position").cast(IntegerType()), "token"))
+    return _text_rows(filmwork).select(
+        "id", "field", F.posexplode(words_of(F.col("text"))).alias("position", "token"))
 
 
 def stop_words() -> list[str]:
@@ -67,33 +76,17 @@ def remove_stopwords(tokens: DataFrame) -> DataFrame:
     return tokens.where(~F.col("token").isin(*stop_words()))
 
 
-def _terms(text: Column) -> Column:
-    return F.posexplode(ru_en_of(text)).alias("position", "term")
-
-
 def stem_terms(filmwork: DataFrame) -> DataFrame:
     """``(id, field, position, term)``: the full ``ru_en`` chain over titles and descriptions."""
-    return (_text_rows(filmwork).select("id", "field", _terms(F.col("text")))
-            .where(F.col("term").isNotNull())
-            .select("id", "field", F.col("position").cast(IntegerType()), "term"))
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def terms_by_mode(texts: pd.Series, modes: pd.Series) -> pd.Series:
-    """Terms of each value by its field's treatment: ru_en, name, or tokens; others give NULL."""
-    treatments = {"ru_en": ru_en_terms, "name": name_terms, "tokens": word_tokens}
-    return pd.Series([treatments[mode](text) if mode in treatments else None
-                      for text, mode in zip(texts, modes)], dtype=object)
+    return (_text_rows(filmwork)
+            .select("id", "field", F.posexplode(ru_en_of(F.col("text"))).alias("position", "term"))
+            .where(F.col("term").isNotNull()))
 
 
-def _values(field: str, mode: str, col: Column, is_list: bool) -> Column:
-    """The values of one document field as ``{field, mode, value_no, text}`` structs."""
-    def one(x, i):
-        return F.struct(F.lit(field).alias("field"), F.lit(mode).alias("mode"),
-                        i.alias("value_no"), x.alias("text"))
-    if is_list:
-        return F.transform(F.coalesce(col, F.array()), lambda x, i: one(x, i))
-    return F.array(one(col, F.lit(0)))
+def _values(field: str, col: Column) -> Column:
+    """The values of an array field as ``{field, value_no, text}`` structs."""
+    return F.transform(F.coalesce(col, F.array()), lambda x, i: F.struct(
+        F.lit(field).alias("field"), i.alias("value_no"), x.alias("text")))
 
 
 def field_terms(docs: DataFrame) -> DataFrame:
@@ -101,26 +94,22 @@ def field_terms(docs: DataFrame) -> DataFrame:
 
     title, description and the name lists: ``ru_en`` terms; title.raw and genres:
     whole values at position 0; id: plain tokens. People objects are handled by
-    :func:`nested_people`. All fields are unpacked in one pass over the documents
-    and analysed by one UDF call per value; the text of whole values stays in the JVM.
+    :func:`nested_people`. All fields are unpacked in one pass over the documents.
     """
     ship_library(docs.sparkSession)
     values = F.concat(
-        _values("title", "ru_en", F.col("title"), False),
-        _values("description", "ru_en", F.col("description"), False),
-        *[_values(f, "name", F.col(f), True) for f in NAME_FIELDS],
-        _values("title.raw", "raw", F.col("title"), False),
-        _values("genres", "raw", F.col("genres"), True),
-        _values("id", "tokens", F.col("id"), False))
-    rows = (docs.select("id", F.explode(values).alias("v"))
-            .where(F.col("v.text").isNotNull())
-            .select("id", "v.field", "v.value_no", "v.mode", "v.text"))
-    analysed = terms_by_mode(F.when(F.col("mode") != "raw", F.col("text")), F.col("mode"))
-    return (rows.select("id", "field", "value_no",
-                        F.posexplode(F.coalesce(analysed, F.array("text"))).alias("position", "term"))
-            .where(F.col("term").isNotNull())
-            .select("id", "field", F.col("value_no").cast(IntegerType()),
-                    F.col("position").cast(IntegerType()), "term"))
+        _values("title", F.array("title")), _values("description", F.array("description")),
+        *[_values(f, F.col(f)) for f in NAME_FIELDS],
+        _values("title.raw", F.array("title")), _values("genres", F.col("genres")),
+        _values("id", F.array("id")))
+    whole, analysed = F.col("field").isin("title.raw", "genres"), F.col("field").isin(*ANALYSED_FIELDS)
+    rows = (docs.select("id", F.explode(values).alias("v")).select("id", "v.*")
+            .where(F.col("text").isNotNull()))
+    split = rows.withColumn("words", words_of(F.when(~whole, F.col("text"))))
+    terms = (F.when(whole, F.array("text")).when(analysed, _terms_of(F.when(analysed, F.col("words"))))
+             .otherwise(F.col("words")))
+    return (split.select("id", "field", "value_no", F.posexplode(terms).alias("position", "term"))
+            .where(F.col("term").isNotNull()))
 
 
 def nested_people(docs: DataFrame) -> DataFrame:
@@ -135,28 +124,29 @@ def nested_people(docs: DataFrame) -> DataFrame:
     people = docs.select("id", F.explode(F.concat(*[tagged(r) for r in
                                                    ("actors", "writers", "directors")]))
                          .alias("p")).select("id", "p.*")
-    terms = F.filter(name_terms_of(F.col("full_name")), lambda t: t.isNotNull())
-    return people.select("id", "role", F.col("value_no").cast(IntegerType()), "person_id",
-                         "full_name", F.when(F.col("full_name").isNotNull(), terms)
-                         .alias("name_terms"))
+    terms = F.filter(ru_en_of(F.col("full_name")), lambda t: t.isNotNull())
+    return people.select("id", "role", "value_no", "person_id", "full_name",
+                         F.when(F.col("full_name").isNotNull(), terms).alias("name_terms"))
+
+
+def term_frequencies(terms: DataFrame, fields=ANALYSED_FIELDS) -> DataFrame:
+    """``(field, term, id, freq)``: how often each document holds each term of the analysed fields.
+
+    The inverted index with a row per document, for terms whose list is too long for one row.
+    """
+    return (terms.where(F.col("field").isin(*fields))
+            .groupBy("field", "term", "id").agg(F.count(F.lit(1)).cast(IntegerType()).alias("freq")))
 
 
-def term_postings(terms: DataFrame, fields=ANALYSED_FIELDS) -> DataFrame:
-    """``(field, term, doc_freq, total_freq, postings)`` over the analysed fields.
+def term_postings(frequencies: DataFrame) -> DataFrame:
+    """``(field, term, doc_freq, total_freq, postings)`` from the rows of :func:`term_frequencies`.
 
-    Term frequencies are first counted per ``(field, term, id)``, a partial
-    aggregation that shrinks the data before the shuffle; the postings list of a
-    term then holds one ``{id, freq}`` per document, sorted by id, never cut.
+    The postings list of a term holds one ``{id, freq}`` per document, sorted by id, never cut,
+    so a frequent term's row grows with the corpus.
     """
-    per_doc = (terms.where(F.col("field").isin(*fields))
-               .groupBy("field", "term", "id").agg(F.count(F.lit(1)).alias("freq")))
-    return (per_doc.groupBy("field", "term")
+    return (frequencies.groupBy("field", "term")
             .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("freq").alias("total_freq"),
-                 F.array_sort(F.collect_list(F.struct(
-                     F.col("id"), F.col("freq").cast(IntegerType()).alias("freq"))))
-                 .alias("postings"))
-            .select("field", "term", F.col("doc_freq").cast(LongType()),
-                    F.col("total_freq").cast(LongType()), "postings"))
+                 F.array_sort(F.collect_list(F.struct("id", "freq"))).alias("postings")))
 
 
 def field_term_stats(terms: DataFrame) -> DataFrame:
@@ -169,7 +159,7 @@ def field_term_stats(terms: DataFrame) -> DataFrame:
                     (F.col("terms") / F.col("docs")).alias("avg_terms")))
 
 
-def top_terms(postings: DataFrame, k: int = 20, salt_buckets: int = 64) -> DataFrame:
+def top_terms(frequencies: DataFrame, k: int = 20, salt_buckets: int = 64) -> DataFrame:
     """The ``k`` terms of each field with the highest document frequency.
 
     Ranking is done in two stages so no single task ranks a whole vocabulary:
@@ -178,7 +168,8 @@ def top_terms(postings: DataFrame, k: int = 20, salt_buckets: int = 64) -> DataF
     """
     order = [F.col("doc_freq").desc(), F.col("term").asc()]
     bucket = F.pmod(F.xxhash64("term"), F.lit(salt_buckets))
-    local = (postings.select("field", "term", "doc_freq").withColumn("_b", bucket)
+    counted = frequencies.groupBy("field", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    local = (counted.withColumn("_b", bucket)
              .withColumn("_r", F.row_number().over(Window.partitionBy("field", "_b")
                                                    .orderBy(*order)))
              .where(F.col("_r") <= k))

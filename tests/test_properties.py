@@ -1,11 +1,15 @@
 """Property tests: ordered numbering under ties and partitioning, tokenizer invariants."""
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from docweave.functions.text import MAX_TOKEN_LENGTH, word_tokens
+from docweave.operators.analysis import tokenize
 from docweave.operators.changes import ordered_sequence
 
 BASE = dt.datetime(2026, 1, 1)
@@ -46,8 +50,14 @@ def test_tokens_are_lower_case_words(text):
 TRICKY = "aZé ßЖж1 0.,;:'’-_\\tΣσΑİ́👍日"
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.text(alphabet=TRICKY, max_size=60))
-def test_fast_segmentation_matches_full_segmentation(text):
-    from docweave.functions.text import word_tokens_reference
-    assert word_tokens(text) == word_tokens_reference(text)
+@pytest.mark.parametrize("alphabet", [TRICKY, "aZёΣΑİ10.,:;' ", "x1.' ", "ab \n"])
+def test_spark_splits_words_by_the_unicode_rules(spark, alphabet):
+    chance = random.Random(7)
+    texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 60))) for _ in range(4000)]
+    texts += ["x" * 255 + " y", "x" * 256 + " y", "a.b" * 20_000, "1,2 " * 20_000, "a\n", "\n", "x" * 600]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, title string").withColumn("description", F.lit(None).cast("string"))
+    found = [[] for _ in texts]
+    for row in tokenize(rows).orderBy("id", "position").collect():
+        assert row["position"] == len(found[row["id"]])
+        found[row["id"]].append(row["token"])
+    assert found == [word_tokens(text) for text in texts]
