@@ -31,8 +31,13 @@ from docweave.session import ship_library
 NULL_KEY = -(2**63)
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+def _uri(spark: SparkSession, folder: str) -> str:
+    """The URI of ``folder``, on the file system that Spark takes for paths without a scheme."""
+    if ":/" in folder:
+        return folder
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, *, end_id: int | None = None,
@@ -46,14 +51,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, *, end_id: i
     by text.
     """
     ship_library(docs.sparkSession)
-    store, root = _open(folder)
+    folder = _uri(docs.sparkSession, folder)
+    store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, name = encoder(tokenizer), f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
         width = encode.id_type
         end = np.array([] if end_id is None else [end_id], width).tobytes()
-        files, at = _open(folder)
+        files, at = fs.FileSystem.from_uri(folder)
         n_docs = n_ids = 0
         with files.open_output_stream(f"{at}/{name}.ids") as ids, \
                 files.open_output_stream(f"{at}/{name}.docs") as ends:
@@ -90,14 +96,15 @@ def read_token_files(spark: SparkSession, folder: str, *, chunk_bytes: int = 16_
     memory-mapped.
     """
     ship_library(spark)
-    store, root = _open(folder)
+    folder = _uri(spark, folder)
+    store, root = fs.FileSystem.from_uri(folder)
     with store.open_input_stream(f"{root}/index.json") as f:
         index = json.loads(f.read())
     width = np.dtype(f"<u{index['width']}")
     schema = "key long, start long, n_tokens long, ids binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, at = _open(folder)
+        files, at = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for file in batch.to_pylist():
                 source = (pa.memory_map if isinstance(files, fs.LocalFileSystem)
