@@ -48,9 +48,10 @@ def work_dir(spark: SparkSession) -> str:
     try:
         sc = spark.sparkContext
     except Exception:
-        # A Spark Connect session: the server owns the checkpoint folder.
-        return (folder or _LOCAL_WORK.setdefault(
-            "connect", tempfile.mkdtemp(prefix="docweave-"))).rstrip("/")
+        # A Spark Connect session: its server may be another machine.
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the server's executors share") from None
+        return folder.rstrip("/")
     if not folder:
         folder = sc.getCheckpointDir()
     if not folder:
