@@ -11,6 +11,7 @@ from compare import canon, data_dir
 from docweave.operators.changes import Changes
 from docweave.plans import documents, sync
 from docweave.schemas import CATALOG_TABLES, TABLES
+from docweave.sinks.target import DocumentTarget, snapshot_part
 from docweave.sources import Catalog, next_run_id, offsets_map
 
 LATER = dt.datetime(2027, 6, 1)
@@ -137,12 +138,46 @@ def test_compaction_keeps_the_current_table(spark, catalogs, scratch):
     sync.run_sync(spark, v2, target_root)
     target = sync.open_target(spark, v2, target_root)
     before = _rows(target.current())
-    version, _ = target.compact()
+    version, attempt = target.compact()
     assert _rows(target.current()) == before
-    read_versions = {r["version"] for r in
-                     target.versions.read("docs", TABLES["filmwork"], since_snapshot=True)
-                     .select("version").distinct().collect()}
-    assert read_versions == {version}
+    # Each part that the run changed is read from the compacted version alone.
+    changed = set(target.versions.written_parts(version, attempt, "docs-*"))
+    assert changed and all(target.versions.snapshot_parts()[part] == (version, attempt) for part in changed)
+    assert target.versions.read("docs", TABLES["filmwork"], since_snapshot=True).count() == 0
+
+
+def _documents(spark, ids, title):
+    return spark.createDataFrame([(i, title) for i in ids], "id string, title string")
+
+
+def test_compaction_writes_only_changed_parts(spark, scratch):
+    schema = _documents(spark, ["x"], "").schema
+    target = DocumentTarget(spark, scratch, schema=schema, snapshot_parts=8)
+    ids = [f"film-{i}" for i in range(200)]
+    target.write_run(1, _documents(spark, ids, "old"), kind="snapshot")
+    first = target.versions.snapshot_parts()
+    assert len(first) == 8
+    expected = dict.fromkeys(ids, "old")
+    for edited, title in ((["film-3"], "new"), (["film-3", "added"], "newer"), ([], "none")):
+        target.write_run(1, _documents(spark, edited, title))
+        expected.update(dict.fromkeys(edited, title))
+        before = target.versions.snapshot_parts()
+        # A target opened with another number of parts keeps to the stored one.
+        version, attempt = DocumentTarget(spark, scratch, schema=schema, snapshot_parts=3).compact()
+        after = target.versions.snapshot_parts()
+        moved = {part for part in after if after[part] != before[part]}
+        touched = _documents(spark, edited, "").select(snapshot_part(8)).distinct().collect()
+        assert moved == {r[0] for r in touched} == set(target.versions.written_parts(version, attempt, "docs-*"))
+        assert sorted(map(tuple, target.current().collect())) == sorted(expected.items())
+        assert target.versions_since_snapshot() == 0
+    # A new snapshot hides all earlier parts, also when it is empty.
+    target.write_run(1, _documents(spark, ["only"], "left"), kind="snapshot")
+    assert [tuple(r) for r in target.current().collect()] == [("only", "left")]
+    target.write_run(1, _documents(spark, [], ""), kind="snapshot")
+    assert target.current().count() == 0
+    target.write_run(1, _documents(spark, ["a"], "b"))
+    target.compact()
+    assert [tuple(r) for r in target.current().collect()] == [("a", "b")]
 
 
 def test_paged_catch_up_resumes_from_committed_batches(spark, catalogs, scratch):
