@@ -89,9 +89,10 @@ def role_sets(persons_filmworks: DataFrame, person: DataFrame, career: DataFrame
     """One row per film with one array of distinct ``{id, full_name}`` per role, sorted by id.
 
     A single aggregation pivots all roles at once: each ``collect_set`` sees only the
-    pairs of its own role (other rows give NULL, which sets ignore).
+    pairs of its own role (other rows give NULL, which sets ignore). Credits are shuffled
+    as plain rows: sets begun before would hold one person each, and take more room.
     """
-    c = credits(persons_filmworks, person, career, roles, film_ids)
+    c = credits(persons_filmworks, person, career, roles, film_ids).repartition("filmwork_id")
     pair = person_pair("person_id", "full_name")
     return (c.groupBy("filmwork_id")
             .agg(*[F.array_sort(F.collect_set(F.when(F.col("role") == r, pair))).alias(r)

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from fixtures import EDGE, write_catalog
+from docweave.operators.documents import role_sets
 from docweave.plans import changes, documents, quality, sync
+from docweave.sources import Catalog
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,11 @@ def test_quality_report_counts(spark, edge):
     assert report["rating_null"] == 2 and report["nameless_people"] == 1
     assert report["repeated_genre"] == 1 and report["untracked_films"] == 1
     assert report["dangling_credits"] == 1 and report["dangling_genre_links"] == 1
+
+
+def test_credits_are_shuffled_as_rows(spark, edge):
+    c = Catalog(spark, edge)
+    sets = role_sets(c.table("persons_filmworks"), c.table("person"), c.table("career"))
+    plan = sets._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "hashpartitioning(filmwork_id" in line)
+    assert not any("collect_set" in line for line in plan[shuffle:])
