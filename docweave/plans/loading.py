@@ -11,6 +11,9 @@ from docweave.operators.rehearsal import rehearsal_endpoint
 from docweave.session import work_dir
 from docweave.sources import Catalog
 
+# Request bodies are large, so Python workers get them in batches of this many bytes, or one by one.
+BATCH_BYTES = 4 * 1024 * 1024
+
 
 def bulk_load(spark: SparkSession, base: str, transport: Callable[[], Callable[[bytes], str]] | None = None,
               chunk_size: int = 100, max_bytes: int = 10_000_000, max_attempts: int = 5) -> DataFrame:
@@ -24,4 +27,10 @@ def bulk_load(spark: SparkSession, base: str, transport: Callable[[], Callable[[
     work_dir(spark)
     payloads = bulk.bulk_payloads(documents.documents_from(Catalog.of(spark, base)))
     bodies = bulk.bulk_bodies(payloads, chunk_size, max_bytes)
-    return bulk.bulk_load(bodies, transport or (lambda: rehearsal_endpoint(queue=60)), max_attempts).checkpoint(eager=True)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        return bulk.bulk_load(bodies, transport or (lambda: rehearsal_endpoint(queue=60)), max_attempts).checkpoint(eager=True)
+    finally:
+        spark.conf.set(setting, previous)

@@ -93,3 +93,16 @@ def test_target_on_a_default_file_system_that_is_not_local(spark, scratch):
     finally:
         conf.set("fs.defaultFS", before)
     assert os.path.isdir(f"{scratch}/store/films/_commits")
+
+
+def test_workers_get_large_bodies_in_small_batches(spark, scratch, monkeypatch):
+    def sizes(bodies, *_):
+        return bodies.mapInPandas(lambda batches: (batch.groupby(lambda _: 0).size().to_frame("n") for batch in batches), "n long")
+
+    monkeypatch.setattr(bulk, "bulk_load", sizes)
+    monkeypatch.setattr(loading, "BATCH_BYTES", 1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    found = loading.bulk_load(spark, _damaged(spark, os.path.join(scratch, "in")), chunk_size=1).collect()
+    assert len(found) == len(EDGE["filmwork"] + DAMAGED) and {r.n for r in found} == {1}
+    assert spark.conf.get(setting) == before
