@@ -9,6 +9,8 @@ shuffles a row per word of the corpus.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
@@ -35,9 +37,18 @@ def _unicode_words(texts: pd.Series) -> pd.Series:
     return texts.map(word_tokens)
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _terms_of(words: pd.Series) -> pd.Series:
-    return words.map(lambda value: [ru_en_term(w) for w in value], na_action="ignore")
+def terms_in(words: pa.Array) -> pa.Array:
+    """The term of each word of each list; only distinct words become Python texts."""
+    coded = words.flatten().dictionary_encode()
+    terms = pa.array([ru_en_term(w) for w in coded.dictionary.to_pylist()], pa.string())
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(words), 0)).cast(pa.int32())
+    return pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends]), terms.take(coded.indices),
+                                    mask=words.is_null())
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _terms_of(words: pa.Array) -> pa.Array:
+    return terms_in(words)
 
 
 def words_of(text: Column) -> Column:

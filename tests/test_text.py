@@ -1,5 +1,6 @@
 """Tokenizer, stop lists, stemmers and the analysis jobs."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from compare import data_dir
 from docweave.functions.text import (
     ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, porter_stem, ru_en_terms, russian_stem, word_tokens,
 )
+from docweave.operators import analysis
 from docweave.plans import text
 
 
@@ -93,3 +95,11 @@ def test_nested_people(spark):
     rows = text.nested_people(spark, data_dir("sf0.001"))
     assert rows.where(F.col("full_name").isNull() & F.col("name_terms").isNotNull()).count() == 0
     assert rows.where(F.col("full_name").isNotNull() & F.col("name_terms").isNull()).count() == 0
+
+
+def test_only_distinct_words_of_a_batch_are_stemmed(monkeypatch):
+    asked = []
+    monkeypatch.setattr(analysis, "ru_en_term", lambda word: asked.append(word) or ru_en_terms(word)[0])
+    words = pa.array([["left", "out"], ["running", "the", "dogs"], None, [], ["dogs"] * 3], pa.list_(pa.string()))
+    assert analysis.terms_in(words.slice(1)).to_pylist() == [["run", None, "dog"], None, [], ["dog"] * 3]
+    assert sorted(asked) == ["dogs", "running", "the"]
