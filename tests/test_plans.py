@@ -68,3 +68,8 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<id:string,updated_at:timestamp_ntz>" in plan
     plan = _plan(quality.duplicate_titles(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<id:string,title:string>" in plan
+
+
+def test_the_rows_of_a_term_are_shuffled_once(spark):
+    plan = text.term_postings(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(field") == 1
